@@ -81,3 +81,16 @@ def flag(cond: Column) -> Column:
 def blank(c: str | Column) -> Column:
     """Null, or nothing but white space."""
     return col(c).isNull() | (trim_space(c) == "")
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Built from the calendar day and the time of day, so no session time zone
+    (and no daylight-saving gap) enters the value.
+    """
+    t = col(ts)
+    day = F.unix_date(F.to_date(t)).cast("long")
+    tod = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long") * 1_000_000
+    frac = F.date_format(t, "SSSSSS").cast("long")
+    return day * 86_400_000_000 + tod + frac

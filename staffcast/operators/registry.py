@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffcast.functions.columns import flag
+from staffcast.functions.columns import flag, ntz_micros
 
 # Smallest ten-digit registry number.
 MIN_VALID_NPI = 1_000_000_000
@@ -38,7 +38,7 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     the minimum of (negated fetch time, body) orders exactly that way because
     struct comparison puts nulls first.
     """
-    pick = F.min(F.struct((-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("k"),
+    pick = F.min(F.struct((-ntz_micros("fetched_at")).alias("k"),
                           F.col("body").alias("body"),
                           F.col("fetched_at").alias("fetched_at")))
     return responses.groupBy("npi").agg(pick.alias("_a")).select(
