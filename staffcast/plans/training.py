@@ -26,7 +26,8 @@ from staffcast.sources.tables import read_activity, read_requests
 
 MATRIX_COLUMNS = ("icce", "post_pd", "npi", "label", "provider_type", *MEASURES)
 ROW_IDS = ("icce", "post_pd", "npi")
-DEFAULT_TRIALS = 100
+DEFAULT_TRIALS = 6
+SEARCH_SPACE_TRIALS = 100
 
 
 def training_matrix(requests: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def write_csv_gz(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
     Values holding commas, quotes or line breaks are quoted with double
     quotes and inner quotes are doubled, so any text survives a read-back.
-    An empty string is written as ``""`` so that it stays distinct from null.
+    An empty string is written as ``""`` so that it stays distinct from null,
+    and surrounding white space is kept: ``'X '`` and ``'X'`` are two names.
     """
     (
         df.write.mode(mode)
@@ -107,6 +108,8 @@ def write_csv_gz(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -121,6 +124,8 @@ def read_csv_gz(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         .option("multiLine", True)
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
