@@ -5,13 +5,14 @@ the group would put a hot group (one department holding a third of the
 rows, one model split holding most scores) into a single task.  Instead:
 
 1. values are compacted to ``(group, value, weight)``, combined map-side;
-2. each group's distinct values are cut into ``splits`` ordered sub-buckets
-   at approximate quantiles (a bounded-memory sketch per group);
-3. per-bucket totals (at most ``splits`` rows per group) give each bucket's
-   offset, so the running sums inside a bucket only see about 1/splits of
-   the group.
+2. each value falls in an ordered bucket, its value truncated to a few
+   significant digits (a monotone key computed per row, no extra pass);
+3. per-bucket totals (a few hundred rows per group at most) give each
+   bucket's offset, so the running sums inside a bucket only see the
+   group's values sharing those leading digits.
 
-The result is exact; the sketch only decides where buckets are cut.
+The result is exact; the buckets only decide how a group's values are
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +22,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SPLITS = 16
+DEFAULT_DIGITS = 2
+
+
+def leading_digits(v, digits: int = DEFAULT_DIGITS):
+    """``v`` truncated towards zero to ``digits`` significant digits.
+
+    Non-decreasing in ``v``, so buckets keyed by it are ordered ranges of values.
+    """
+    a = F.abs(v)
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(a)) - (digits - 1))
+    t = F.floor(a / unit) * unit
+    return F.when(a == 0, F.lit(0.0)).otherwise(F.signum(v) * t)
 
 
 def cumulative_before(
@@ -29,23 +41,25 @@ def cumulative_before(
     keys: Sequence[str],
     order: str,
     weights: Sequence[str],
-    splits: int = DEFAULT_SPLITS,
+    digits: int | None = DEFAULT_DIGITS,
 ) -> DataFrame:
     """Add ``<w>_before`` (sum of ``w`` over strictly smaller ``order`` within
     ``keys``) and ``<w>_total`` for each weight column.
 
-    ``df`` must hold one row per ``keys`` and ``order`` value.
+    ``df`` must hold one row per ``keys`` and ``order`` value.  With
+    ``digits=None`` one window per group does the work, for callers whose
+    groups are small by construction.
     """
     keys = list(keys)
-    if splits > 1:
-        probs = [i / splits for i in range(1, splits)]
-        bounds = df.groupBy(*keys).agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
-        bucketed = df.join(bounds, keys).select(
+    if digits is None:
+        w = Window.partitionBy(*keys).orderBy(order)
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        return df.select(
             *df.columns,
-            F.size(F.filter("_bounds", lambda b: b < F.col(order))).alias("_bucket"),
+            *[F.coalesce(F.sum(x).over(before), F.lit(0)).alias(f"{x}_before") for x in weights],
+            *[F.sum(x).over(Window.partitionBy(*keys)).alias(f"{x}_total") for x in weights],
         )
-    else:
-        bucketed = df.withColumn("_bucket", F.lit(0))
+    bucketed = df.withColumn("_bucket", leading_digits(F.col(order).cast("double"), digits))
     per_bucket = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_b_{w}") for w in weights])
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     wall = Window.partitionBy(*keys)
@@ -70,7 +84,7 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    splits: int = DEFAULT_SPLITS,
+    digits: int | None = DEFAULT_DIGITS,
 ) -> DataFrame:
     """Quantiles per group with linear interpolation between order statistics.
 
@@ -84,7 +98,7 @@ def exact_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranked = cumulative_before(counts, keys, value, ["_c"], splits)
+    ranked = cumulative_before(counts, keys, value, ["_c"], digits)
     n = F.col("_c_total")
     aggs = [F.max(n).alias("_n")]
     for i, q in enumerate(probs):

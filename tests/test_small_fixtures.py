@@ -136,3 +136,10 @@ def test_one_class_pair_gives_nulls(spark):
     r = univariate_tree(df).first()
     assert r.tree_auc is None and r.tree_logloss is None
     assert math.isfinite(univariate_logistic_cv(df, strengths=(1.0,)).first().slope)
+
+
+def test_logistic_solvers_agree(spark):
+    df = _pairs(spark)
+    a = univariate_logistic_cv(df, strengths=(0.01, 1.0, 100.0)).first()
+    b = univariate_logistic_cv(df, strengths=(0.01, 1.0, 100.0), solver="aggregate").first()
+    assert a.c == b.c and close(a.slope, b.slope, 1e-5) and close(a.lm_logloss, b.lm_logloss, 1e-6)
