@@ -94,3 +94,26 @@ def ntz_micros(ts: str | Column) -> Column:
     tod = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long") * 1_000_000
     frac = F.date_format(t, "SSSSSS").cast("long")
     return day * 86_400_000_000 + tod + frac
+
+
+# Significant digits kept by ``stable_round``: far below any modelling use,
+# far above the last-bit noise of a distributed floating-point sum.
+STABLE_DIGITS = 12
+
+
+def stable_round(c: str | Column, digits: int = STABLE_DIGITS) -> Column:
+    """``c`` rounded to ``digits`` significant digits (half up).
+
+    A sum, mean or spread of doubles depends in its last bits on the order in
+    which partial results are merged, which varies from run to run and
+    cluster to cluster.  Rounding makes such statistics reproducible, so the
+    distinct values and ties of the features built on them are too.  Only
+    exact steps are used: the power of ten is an exact double (the scale is
+    kept within 0..22, and magnitudes from 1e15 up are left as they are) and floor, product and quotient are single IEEE
+    operations, so any engine that follows the same recipe agrees.
+    """
+    x = col(c)
+    scale = F.least(F.greatest(F.lit(digits - 1) - F.floor(F.log10(F.abs(x))), F.lit(0)), F.lit(22))
+    p = F.pow(F.lit(10.0), scale)
+    exact = x.isNull() | (x == 0) | F.isnan(x) | (F.abs(x) >= 1e15)
+    return F.when(exact, x).otherwise(F.floor(x * p + 0.5) / p)

@@ -5,8 +5,8 @@ the group would put a hot group (one department holding a third of the
 rows, one model split holding most scores) into a single task.  Instead:
 
 1. values are compacted to ``(group, value, weight)``, combined map-side;
-2. each value falls in an ordered bucket, its value truncated to a few
-   significant digits (a monotone key computed per row, no extra pass);
+2. each value falls in an ordered bucket by sign, decade and a few leading
+   digits (a monotone key computed per row, no extra pass);
 3. per-bucket totals (a few hundred rows per group at most) give each
    bucket's offset, so the running sums inside a bucket only see the
    group's values sharing those leading digits.
@@ -25,15 +25,26 @@ from pyspark.sql import functions as F
 DEFAULT_DIGITS = 2
 
 
-def leading_digits(v, digits: int = DEFAULT_DIGITS):
-    """``v`` truncated towards zero to ``digits`` significant digits.
+def value_bucket(v, digits: int = DEFAULT_DIGITS):
+    """Ordered bucket of ``v`` by sign, decade and leading ``digits`` digits.
 
-    Non-decreasing in ``v``, so buckets keyed by it are ordered ranges of values.
+    Non-decreasing in ``v`` by construction, so buckets are ordered ranges of
+    values: the decade ``e`` is checked against the thresholds ``10^e`` (a
+    rounded ``log10`` alone can put a value just below a power of ten in the
+    decade above), and the leading digits are clamped to the decade's range.
+    Sign, decade and digits are then folded into one number.
     """
     a = F.abs(v)
-    unit = F.pow(F.lit(10.0), F.floor(F.log10(a)) - (digits - 1))
-    t = F.floor(a / unit) * unit
-    return F.when(a == 0, F.lit(0.0)).otherwise(F.signum(v) * t)
+    e0 = F.floor(F.log10(a))
+    ten = F.lit(10.0)
+    e = (e0 - F.when(a < F.pow(ten, e0), 1).otherwise(0)
+         + F.when(a >= F.pow(ten, e0 + 1), 1).otherwise(0))
+    low, high = F.lit(10 ** (digits - 1)), F.lit(10 ** digits - 1)
+    # below 1e-300 the digit unit would underflow to 0: one bucket per decade
+    lead = F.when(e < -300, low).otherwise(F.least(F.greatest(F.floor(a / F.pow(ten, e - (digits - 1))), low), high))
+    # decades run from -324 to 308; the offset keeps every positive key above 0
+    key = ((e + 400) * (10 ** digits) + lead).cast("double")
+    return F.when(a == 0, F.lit(0.0)).otherwise(F.signum(v) * key)
 
 
 def cumulative_before(
@@ -59,7 +70,7 @@ def cumulative_before(
             *[F.coalesce(F.sum(x).over(before), F.lit(0)).alias(f"{x}_before") for x in weights],
             *[F.sum(x).over(Window.partitionBy(*keys)).alias(f"{x}_total") for x in weights],
         )
-    bucketed = df.withColumn("_bucket", leading_digits(F.col(order).cast("double"), digits))
+    bucketed = df.withColumn("_bucket", value_bucket(F.col(order).cast("double"), digits))
     per_bucket = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_b_{w}") for w in weights])
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     wall = Window.partitionBy(*keys)
@@ -98,6 +109,22 @@ def exact_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_c"))
     )
+    return quantiles_from_counts(counts, keys, value, "_c", probs, names, digits)
+
+
+def quantiles_from_counts(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    digits: int | None = DEFAULT_DIGITS,
+) -> DataFrame:
+    """:func:`exact_quantiles` over rows already compacted to ``(keys, value, weight)``
+    with non-null values."""
+    keys = list(keys)
+    counts = counts.select(*keys, value, F.col(weight).alias("_c"))
     ranked = cumulative_before(counts, keys, value, ["_c"], digits)
     n = F.col("_c_total")
     aggs = [F.max(n).alias("_n")]
@@ -112,5 +139,8 @@ def exact_quantiles(
         h = F.lit(float(q)) * (F.col("_n") - 1)
         frac = h - F.floor(h)
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        out.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
+        # the midpoint of the two middle values is taken as (lo + hi) / 2, the
+        # usual median rule; other fractions interpolate from the lower value
+        between = F.when(frac == 0.5, (lo + hi) / 2).otherwise(lo + frac * (hi - lo))
+        out.append(F.when(frac == 0, lo).otherwise(between).alias(name))
     return picked.select(*keys, *out)

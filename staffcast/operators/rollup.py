@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffcast.functions.columns import stable_round
 from staffcast.operators.activity import MEASURES
-from staffcast.operators.ranking import exact_quantiles
+from staffcast.operators.ranking import quantiles_from_counts
+from staffcast.session import cut_lineage
 
 MEASURE_STATS = ("mean", "sum", "min", "max", "median", "std")
 FLAGS = ("is_sole_prop", "is_primary", "is_male")
@@ -25,12 +27,52 @@ BASE_FEATURES = (
 )
 
 
-def medians(enriched: DataFrame, measures=MEASURES, keys=KEYS) -> DataFrame:
-    """Exact median of each measure per department-month, hot groups split."""
-    long = enriched.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures
-    ])).alias("_m")).select(*keys, "_m.measure", "_m.v")
-    med = exact_quantiles(long, [*keys, "measure"], "v", [0.5], ["median"])
+def measure_statistics(keyed: DataFrame, measures=MEASURES, flags=FLAGS, keys=KEYS) -> DataFrame:
+    """Row count, mean, sum, extremes and sample spread of each measure, and
+    sum and mean of each flag, per key: one aggregate with map-side partial
+    results, so a hot department-month is pre-reduced in every task.
+
+    Means, sums and spreads are rounded with :func:`stable_round`, so that a
+    rerun over other partitions gives the same features to the last bit.
+    """
+    aggs = [F.count(F.lit(1)).alias("post_pd_count")]
+    for m in measures:
+        x = F.col(m)
+        aggs += [
+            stable_round(F.avg(x)).alias(f"{m}_mean"),
+            stable_round(F.coalesce(F.sum(x), F.lit(0.0))).alias(f"{m}_sum"),
+            F.min(x).alias(f"{m}_min"),
+            F.max(x).alias(f"{m}_max"),
+            stable_round(F.stddev_samp(x)).alias(f"{m}_std"),
+        ]
+    for f in flags:
+        x = F.col(f)
+        aggs += [F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(f"{f}_sum"),
+                 stable_round(F.avg(x)).alias(f"{f}_mean")]
+    return keyed.groupBy(*keys).agg(*aggs)
+
+
+def compact_measures(keyed: DataFrame, columns, keys=KEYS) -> DataFrame:
+    """``(keys, measure, v) -> c``: the non-null values of each measure, counted.
+
+    Combined map-side, it shrinks the many repeated values (counts, FTE
+    fractions) before the shuffle.
+    """
+    items = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in columns])
+    long = keyed.select(*keys, F.inline(items)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    return long.groupBy(*keys, "measure", "v").agg(F.count(F.lit(1)).alias("c"))
+
+
+def measure_medians(keyed: DataFrame, measures=MEASURES, keys=KEYS) -> DataFrame:
+    """Exact median of each measure per key, from the compacted values.
+
+    The compacted table is checkpointed: ranking reads it twice (bucket totals
+    and running sums), and a lost executor recomputes from the written table.
+    A hot department-month is spread over tasks by value.
+    """
+    keys = list(keys)
+    counts = cut_lineage(compact_measures(keyed, measures, keys))
+    med = quantiles_from_counts(counts, [*keys, "measure"], "v", "c", [0.5], ["median"])
     return (
         med.groupBy(*keys)
         .pivot("measure", list(measures))
@@ -42,27 +84,13 @@ def medians(enriched: DataFrame, measures=MEASURES, keys=KEYS) -> DataFrame:
 def department_month_rollup(enriched: DataFrame, measures=MEASURES, flags=FLAGS) -> DataFrame:
     """73 base features per department-month; rows with a null key are dropped.
 
-    Counts, means, sums, extremes and standard deviations are one aggregate
-    with map-side partial results.  Medians come from :func:`medians` and are
-    joined back on the key, one row per side.
+    :func:`measure_statistics` gives everything but the medians, which come
+    from :func:`measure_medians` and are joined back on the key, one row per
+    side.
     """
     keyed = enriched.where(F.col("icce").isNotNull() & F.col("post_pd").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("post_pd_count")]
-    for m in measures:
-        x = F.col(m)
-        aggs += [
-            F.avg(x).alias(f"{m}_mean"),
-            F.coalesce(F.sum(x), F.lit(0.0)).alias(f"{m}_sum"),
-            F.min(x).alias(f"{m}_min"),
-            F.max(x).alias(f"{m}_max"),
-            F.stddev_samp(x).alias(f"{m}_std"),
-        ]
-    for f in flags:
-        x = F.col(f)
-        aggs += [F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(f"{f}_sum"),
-                 F.avg(x).alias(f"{f}_mean")]
-    stats = keyed.groupBy(*KEYS).agg(*aggs)
-    med = medians(keyed, measures)
+    stats = measure_statistics(keyed, measures, flags)
+    med = measure_medians(keyed, measures)
     names = ["post_pd_count"]
     for m in measures:
         names += [f"{m}_{s}" for s in MEASURE_STATS]

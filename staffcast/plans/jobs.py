@@ -173,9 +173,17 @@ def activity_registry_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 # --- panel and features ------------------------------------------------------
 
 def monthly_panel_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The 79-column department-month panel: labels, lags and 73 roll-up features."""
     return monthly_panel(Inputs.read(spark, folder))
 
 
+def department_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The 73 base features of every department-month with activity."""
+    from staffcast.plans.panel import rollup_from_inputs
+
+    return rollup_from_inputs(Inputs.read(spark, folder))
+
+
 def fte_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return fte_deviation_panel(Inputs.read(spark, folder))
 

@@ -211,12 +211,18 @@ ACTIVITY_REGISTRY_ENRICHMENT_SQL = f"""
 WITH {_ENRICH_CTE} SELECT * FROM enriched
 """
 
+def _stable(e: str, digits: int = 12) -> str:
+    """``e`` rounded to ``digits`` significant digits, half up, by exact steps."""
+    p = f"pow(10.0, least(greatest({digits - 1} - floor(log10(abs({e}))), 0), 22))"
+    return f"(CASE WHEN {e} IS NULL OR {e} = 0 OR isnan({e}) OR abs({e}) >= 1e15 THEN {e} ELSE floor({e} * {p} + 0.5) / {p} END)"
+
+
 _ROLLUP_AGGS = ",\n    ".join(
     ["count(*) AS post_pd_count"]
     + [x for m in MEASURES for x in (
-        f"avg({m}) AS {m}_mean", f"coalesce(sum({m}), 0.0) AS {m}_sum", f"min({m}) AS {m}_min",
-        f"max({m}) AS {m}_max", f"median({m}) AS {m}_median", f"stddev_samp({m}) AS {m}_std")]
-    + [x for f in FLAGS for x in (f"CAST(sum({f}) AS BIGINT) AS {f}_sum", f"avg({f}) AS {f}_mean")]
+        f"{_stable(f'avg({m})')} AS {m}_mean", f"{_stable(f'coalesce(sum({m}), 0.0)')} AS {m}_sum", f"min({m}) AS {m}_min",
+        f"max({m}) AS {m}_max", f"median({m}) AS {m}_median", f"{_stable(f'stddev_samp({m})')} AS {m}_std")]
+    + [x for f in FLAGS for x in (f"CAST(sum({f}) AS BIGINT) AS {f}_sum", f"{_stable(f'avg({f})')} AS {f}_mean")]
 )
 
 _MONTHLY_PANEL_CTE = f"""
@@ -234,6 +240,10 @@ monthly_panel AS (
 
 PANEL_CSV_EXPORT_SQL = f"WITH {_MONTHLY_PANEL_CTE} SELECT * FROM monthly_panel"
 
+MONTHLY_PANEL_BUILD_SQL = PANEL_CSV_EXPORT_SQL
+
+DEPARTMENT_MONTH_ROLLUP_SQL = f"WITH {_MONTHLY_PANEL_CTE} SELECT * FROM rollup"
+
 _EXCLUDED = _quoted(EXCLUDED_DEPARTMENTS)
 
 _CELLS_CTE = f"""
@@ -285,6 +295,20 @@ _ALL_COLUMNS = ("icce", "post_pd", "target", "target_30", "target_60", "target_9
 _ALL_CASTS = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _ALL_COLUMNS)
 _ALL_LIST = ", ".join(_ALL_COLUMNS)
 
+
+def _fold_mean(preceding) -> str:
+    """Mean of the non-null values of a trailing frame, 0 when there are none.
+
+    The values are added in month order, one at a time, which is how a
+    running or sliding window average accumulates; a tree-shaped sum would
+    round differently in the last bits.
+    """
+    frame = f"list(value) OVER (PARTITION BY icce, feature ORDER BY post_pd ROWS BETWEEN {preceding} PRECEDING AND CURRENT ROW)"
+    known = f"list_filter({frame}, lambda x: x IS NOT NULL)"
+    total = f"list_reduce(list_prepend(0.0::DOUBLE, {known}), lambda a, b: a + b)"
+    return f"coalesce({total} / nullif(len({known}), 0), 0)"
+
+
 _BASE_LONG_CTE = f"""
 {_MONTHLY_PANEL_CTE},
 panel_d AS (SELECT icce, post_pd, {_BASE_CASTS} FROM monthly_panel),
@@ -295,11 +319,11 @@ base_long AS (
 filled AS ({_filled('base_long')}),
 framed AS (
   SELECT *,
-    coalesce(avg(value) OVER (PARTITION BY icce, feature ORDER BY post_pd ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS total,
-    coalesce(avg(value) OVER (PARTITION BY icce, feature ORDER BY post_pd ROWS BETWEEN 0 PRECEDING AND CURRENT ROW), 0) AS mav_1,
-    coalesce(avg(value) OVER (PARTITION BY icce, feature ORDER BY post_pd ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), 0) AS mav_2,
-    coalesce(avg(value) OVER (PARTITION BY icce, feature ORDER BY post_pd ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), 0) AS mav_3,
-    coalesce(avg(value) OVER (PARTITION BY icce, feature ORDER BY post_pd ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), 0) AS mav_5
+    {_fold_mean('UNBOUNDED')} AS total,
+    {_fold_mean(0)} AS mav_1,
+    {_fold_mean(1)} AS mav_2,
+    {_fold_mean(2)} AS mav_3,
+    {_fold_mean(4)} AS mav_5
   FROM filled
 )"""
 
@@ -508,6 +532,8 @@ ORACLE_SQL = {
     "provider_training_matrix": PROVIDER_TRAINING_MATRIX_SQL,
     "activity_registry_enrichment": ACTIVITY_REGISTRY_ENRICHMENT_SQL,
     "panel_csv_export": PANEL_CSV_EXPORT_SQL,
+    "monthly_panel_build": MONTHLY_PANEL_BUILD_SQL,
+    "department_month_rollup": DEPARTMENT_MONTH_ROLLUP_SQL,
     "gap_interpolation": GAP_INTERPOLATION_SQL,
     "expanding_mean_features": EXPANDING_MEAN_FEATURES_SQL,
     "moving_average_features": MOVING_AVERAGE_FEATURES_SQL,

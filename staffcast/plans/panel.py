@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staffcast.operators.activity import clean_activity, current_activity
 from staffcast.operators.labels import LABELS, period_cutoff, request_label_panel
 from staffcast.operators.registry import enrich_activity, registry_dimension
-from staffcast.operators.rollup import BASE_FEATURES, department_month_rollup
+from staffcast.operators.rollup import BASE_FEATURES, department_month_rollup, measure_statistics
 from staffcast.operators.timeseries import expand_features, interpolate_linear, to_long
 from staffcast.sources.tables import read_activity, read_requests, read_responses
 
@@ -114,7 +114,9 @@ def fte_deviation_panel(inputs: Inputs) -> DataFrame:
     from staffcast.operators.timeseries import window_features
 
     labels = period_cutoff(request_label_panel(inputs.requests))
-    fte = rollup_from_inputs(inputs).select(*KEYS, "provider_clinical_fte_sum")
+    enriched = enriched_activity(inputs.activity, inputs.responses)
+    keyed = enriched.where(F.col("icce").isNotNull() & F.col("post_pd").isNotNull())
+    fte = measure_statistics(keyed, ["provider_clinical_fte"], []).select(*KEYS, "provider_clinical_fte_sum")
     panel = attach_rollup(labels.select(*KEYS, "target", "target_30"), fte)
     long = to_long(panel, [*KEYS, "target", "target_30"], ["provider_clinical_fte_sum"])
     framed = window_features(interpolate_linear(long), windows=(3,))

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from staffcast.functions.columns import numeric_text, safe_ratio
+from staffcast.functions.columns import numeric_text, safe_ratio, stable_round
 from staffcast.operators.labels import forward_labels, request_label_panel
 from staffcast.operators.metrics import classification_metrics
 from staffcast.operators.profile import (describe_by_class, feature_profile, histogram_by_class,
@@ -45,6 +45,27 @@ def test_text_counts_and_ratios(spark):
     assert r is None
 
 
+def test_stable_round_recipe(spark):
+    def recipe(x):
+        if x is None or x == 0 or math.isnan(x) or abs(x) >= 1e15:
+            return x
+        p = 10.0 ** min(max(11 - math.floor(math.log10(abs(x))), 0), 22)
+        return math.floor(x * p + 0.5) / p
+
+    rnd = __import__("random").Random(5)
+    vals = [rnd.uniform(-1, 1) * 10 ** rnd.uniform(-9, 14) for _ in range(2000)]
+    vals += [None, float("nan"), 0.0, -0.0, 1e-30, 2e16, 1 / 3, 0.1 + 0.2, 2.5, -2.5, 999.9999999999999]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = [r[0] for r in df.select(stable_round("x")).collect()]
+    for v, g in zip(vals, got):
+        want = recipe(v)
+        assert (g is None and want is None) or (math.isnan(g) and math.isnan(want)) or g == want, (v, g, want)
+    assert recipe(0.1 + 0.2) == 0.3 and recipe(1 / 3) == 0.333333333333
+    # twice equals once
+    twice = [r[0] for r in df.select(stable_round(stable_round("x"))).collect()]
+    assert all(a == b or (a is None and b is None) or (math.isnan(a) and math.isnan(b)) for a, b in zip(got, twice))
+
+
 def test_rollup_statistics(spark):
     rows = [("g1", 201701, v) for v in (1.0, 2.0, 6.0)] + [("g2", 201701, 5.0)] + [("g3", 201701, None)] * 2
     df = spark.createDataFrame(rows, "icce string, post_pd int, m double").withColumn("f", F.lit(1))
@@ -143,3 +164,15 @@ def test_logistic_solvers_agree(spark):
     a = univariate_logistic_cv(df, strengths=(0.01, 1.0, 100.0)).first()
     b = univariate_logistic_cv(df, strengths=(0.01, 1.0, 100.0), solver="aggregate").first()
     assert a.c == b.c and close(a.slope, b.slope, 1e-5) and close(a.lm_logloss, b.lm_logloss, 1e-6)
+
+
+def test_tree_solvers_agree(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows = [(f"d{i}", 201701 + i % 30, "f", "target", float(rnd.randint(0, 12)), int(rnd.random() < 0.3 + 0.04 * (i % 12)))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "icce string, post_pd int, feature string, target string, x double, y int")
+    a = univariate_tree(df).first()
+    b = univariate_tree(df, solver="levels").first()
+    assert all(close(a[k], b[k], 1e-9) for k in ("tree_auc", "tree_logloss", "min_prob_tree", "max_prob_tree"))
