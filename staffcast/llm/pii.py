@@ -25,9 +25,10 @@ PATTERNS = {
 #: Characters without which a kind cannot occur; texts lacking them are not searched.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 FOUND = "other"
-#: A word or a label such as ``name=`` with an identifier behind it.
-MENTION = r"(?<!\S)(?:[^\s0-9=:]{1,30}[=:]|[^\s0-9]{2,30}[\x20\t]{1,3})[\"']?[A-Za-z0-9._+/@-]{6,}+"
-VALUE = r"[\"']?[A-Za-z0-9._+/@-]{6,}+$"
+#: Something written like an identifier: an international number, or a run with a digit or an @.
+VALUE = r"[\"']?(?:\+[0-9][\x20().0-9-]+[0-9]|(?=\S*[0-9@])[A-Za-z0-9._+/@-]{6,}+)"
+#: A word, or a label such as ``name=``, with such a value behind it.
+MENTION = r"(?<!\S)(?:[^\s0-9=:]{1,30}[=:]|[^\s0-9]{2,30}[\x20\t]{1,3})" + VALUE
 #: Digits a candidate needs to look like an identifier rather than a word, a year or a version.
 DIGITS = 5
 ROUNDS = 3
@@ -95,7 +96,7 @@ def _contexts(docs: DataFrame, found: DataFrame, steps: Steps) -> DataFrame:
     known = F.concat(*PATTERNS)
     mention = F.explode(F.coalesce("mentions", F.array()))
     rows = found.select("doc_id", known.alias("known"), mention.alias("m"))
-    value = F.regexp_extract("m.match", VALUE, 0)
+    value = F.regexp_extract("m.match", f"{VALUE}$", 0)
     rows = rows.select("doc_id", "known", F.col("m.end").alias("end"), value.alias("value"), F.expr("m.match").alias("match"))
     rows = rows.withColumn("start", F.col("end") - F.length("value"))
     rows = rows.withColumn("pattern", F.lower(F.btrim(F.expr("left(match, length(match) - length(value))"), F.lit(" \t"))))
