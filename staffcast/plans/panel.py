@@ -114,8 +114,8 @@ def fte_deviation_panel(inputs: Inputs) -> DataFrame:
     from staffcast.operators.timeseries import window_features
 
     labels = period_cutoff(request_label_panel(inputs.requests))
-    enriched = enriched_activity(inputs.activity, inputs.responses)
-    keyed = enriched.where(F.col("icce").isNotNull() & F.col("post_pd").isNotNull())
+    cleaned = cleaned_activity(inputs.activity)
+    keyed = cleaned.where(F.col("icce").isNotNull() & F.col("post_pd").isNotNull())
     fte = measure_statistics(keyed, ["provider_clinical_fte"], []).select(*KEYS, "provider_clinical_fte_sum")
     panel = attach_rollup(labels.select(*KEYS, "target", "target_30"), fte)
     long = to_long(panel, [*KEYS, "target", "target_30"], ["provider_clinical_fte_sum"])
