@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from staffcast.llm.components import connected_components
 from staffcast.llm.groups import sorted_groups
+from staffcast.llm.native import small_side
 from staffcast.llm.storage import Steps
 from staffcast.llm.words import mix, word_hashes
 
@@ -41,8 +42,8 @@ HASHES = BANDS * ROWS
 #: Signature values compared between two looks at the posterior.
 BATCH = 16
 MISS_PROBABILITY = 1e-6
-#: Most members of a block in the second pass.
-BLOCK = 256
+#: About how many members, and how many shingles, a block of the second pass holds at most.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -110,12 +111,12 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = _matrix(batch.column(1)).astype(np.uint64).reshape(-1, BANDS, ROWS)
+        rows = _matrix(batch.column(2)).astype(np.uint64).reshape(-1, BANDS, ROWS)
         keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
         for k in range(ROWS):
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
-        ids = np.repeat(batch.column(0).to_numpy(), BANDS)
-        yield pa.record_batch([pa.array(keys.reshape(-1).view(np.int64)), pa.array(ids)], ["band", "doc_id"])
+        ids, sizes = (pa.array(np.repeat(batch.column(k).to_numpy(), BANDS)) for k in (0, 1))
+        yield pa.record_batch([pa.array(keys.reshape(-1).view(np.int64)), ids, sizes], ["band", "doc_id", "n_shingles"])
 
 
 @lru_cache
@@ -153,20 +154,46 @@ def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _crossing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Promising pairs of different components within each pair of blocks of a bucket."""
+    """The members of each pair of blocks that form a promising pair across components."""
     for group in sorted_groups(batches, ["band", "x", "y"]):
         x, y = group["x"][0].as_py(), group["y"][0].as_py()
-        ids, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
+        component, block = group["component"].to_numpy(), group["block"].to_numpy()
         rows, columns = np.flatnonzero(block == x), np.flatnonzero(block == y)
         left, right = np.nonzero(component[rows][:, None] != component[columns][None, :])
         left, right = rows[left], columns[right]
-        if x == y:
-            left, right = left[left < right], right[left < right]
         if len(left):
             matrix = _matrix(group["signature"])
-            found = [part[_promising(matrix, matrix, left[part], right[part])] for part in np.array_split(np.arange(len(left)), len(left) // 65536 + 1)]
-            keep = np.concatenate(found)
-            a, b = ids[left[keep]], ids[right[keep]]
+            keep = _promising(matrix, matrix, left, right)
+            members = np.unique(np.concatenate([left[keep], right[keep]]))
+            yield from group.select(["band", "x", "y", "doc_id", "component"]).take(pa.array(members)).combine_chunks().to_batches()
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the components of each pair of blocks, on full sets; one for each merger.
+
+    All sets of a group are numbered together, so one pass over the numbers counts what a document
+    has in common with every other.
+    """
+    for group in sorted_groups(batches, ["band", "x", "y"]):
+        ids, component = group["doc_id"].to_numpy(), group["component"].to_numpy().copy()
+        sets = [found for _, part in shingle_sets(group["text"]) for found in part]
+        sizes = np.array([len(found) for found in sets])
+        _, number = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        own = np.zeros(len(number), np.int64)
+        links = []
+        for i in range(len(ids)):
+            mine = number[starts[i] : starts[i + 1]]
+            own[mine] = 1
+            common = np.add.reduceat(own[number], starts[:-1])
+            own[mine] = 0
+            near = 100 * common >= round(100 * THRESHOLD) * (sizes[i] + sizes - common)
+            for j in np.flatnonzero(near & (component != component[i])):
+                if component[j] != component[i]:
+                    component[component == component[j]] = component[i]
+                    links.append((ids[i], ids[j]))
+        if links:
+            a, b = np.array(links).T
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
 
@@ -180,16 +207,10 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, steps: Steps, name: str) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = steps.write(docs.join(wanted, "doc_id", "left_semi"), f"{name}_texts")
-    both = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
-    return steps.write(both.mapInArrow(_verified, "a long, b long"), f"{name}_links")
+def _texts(docs: DataFrame, ids: DataFrame, steps: Steps, name: str) -> DataFrame:
+    """The documents named in ``ids(doc_id)``, written."""
+    ids = steps.write(ids.distinct(), f"{name}_ids")
+    return steps.write(docs.join(small_side(ids), "doc_id", "left_semi"), f"{name}_texts")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -209,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b").agg(F.min("doc_id").alias("first_id")), "classes"
     )
     firsts = steps.write(
-        sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature"), "firsts"
+        sketches.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "n_shingles", "signature"), "firsts"
     )
 
     def signed(pairs: DataFrame) -> DataFrame:
@@ -217,30 +238,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         b = firsts.select(F.col("doc_id").alias("b"), F.col("signature").alias("signature_b"))
         return pairs.join(a, "a").join(b, "b").select("a", "b", "signature_a", "signature_b")
 
-    bands = firsts.mapInArrow(_bands, "band long, doc_id long")
+    bands = firsts.mapInArrow(_bands, "band long, doc_id long, n_shingles long")
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
     buckets = steps.write(bands.join(leaders, "band"), "buckets")
     first_pairs = buckets.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
     first_pairs = steps.write(signed(first_pairs).mapInArrow(_pruned, "a long, b long"), "first_pairs")
-    links = _links(first_pairs, docs, steps, "first")
+    texts = _texts(docs, first_pairs.select(F.col("a").alias("doc_id")).union(first_pairs.select("b")), steps, "first")
+    both = first_pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+    links = steps.write(both.mapInArrow(_verified, "a long, b long"), "first_links")
     found = connected_components(links, steps, "first")
 
     placed = buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
     placed = steps.write(placed, "placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    mixed = mixed.where("low < high").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    members = placed.join(mixed, "band").withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    members = placed.drop("n_shingles").join(mixed.where("low < high").select("band", blocks.alias("blocks")), "band")
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.join(firsts, "doc_id").select(
         "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "doc_id", "component", "signature"
     )
-    members = members.repartition("band", "x", "y").sortWithinPartitions("band", "x", "y")
-    second_pairs = members.mapInArrow(_crossing, "a long, b long").distinct().join(first_pairs, ["a", "b"], "left_anti")
-    second_pairs = steps.write(second_pairs, "second_pairs")
-    if not second_pairs.isEmpty():
-        more = _links(second_pairs, docs, steps, "second")
+    blocks = ["band", "x", "y"]
+    members = members.repartition(*blocks).sortWithinPartitions(*blocks)
+    members = steps.write(members.mapInArrow(_crossing, "band long, x int, y int, doc_id long, component long"), "members")
+    if not members.isEmpty():
+        members = members.join(_texts(docs, members.select("doc_id"), steps, "second"), "doc_id").select(*blocks, "doc_id", "component", "text")
+        members = members.repartition(*blocks).sortWithinPartitions(*blocks)
+        more = steps.write(members.mapInArrow(_linked, "a long, b long"), "second_links")
         if not more.isEmpty():
             stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
             found = connected_components(stars.union(more), steps, "second")
