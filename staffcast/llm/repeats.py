@@ -114,32 +114,34 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The single windows of edge samples: ``places`` and ``digits`` of one text in each row."""
+    """The single windows of edge samples, of whose places each row lists those of one text."""
     for batch in batches:
         offsets, data = text_buffers(batch.column(1))
         for row in range(batch.num_rows):
-            places = np.array(batch.column(2)[row].values.field("place"))
-            digits = np.array(batch.column(2)[row].values.field("digit"))
+            places = np.array(batch.column(2)[row].values)
             first, count = places >> 8, (places & 255) + 1
             start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            digits = np.repeat(digits, count)
             text = data[offsets[row] : offsets[row + 1]]
             for low in range(0, len(text), CHUNK):
                 inside = (start >= low) & (start < low + CHUNK)
                 if inside.any():
                     at = start[inside]
                     window = span_hashes(prefix_sums(text[low : low + CHUNK + DEPTH]), at - low, at - low + DEPTH)
-                    yield pa.record_batch(
-                        [pa.array(digits[inside]), pa.array(window.view(np.int64)), pa.array(np.full(len(at), batch.column(0)[row].as_py())), pa.array(at << 8)],
-                        ["digit", "rest", "doc_id", "place"],
-                    )
+                    owner = np.full(len(at), batch.column(0)[row].as_py())
+                    yield pa.record_batch([pa.array(window.view(np.int64)), pa.array(owner), pa.array(at << 8)], ["window", "doc_id", "place"])
 
 
-def _later(samples: DataFrame) -> DataFrame:
-    """The samples that agree with an earlier one on both digits."""
-    first = samples.groupBy("digit", "rest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    first = first.where("n > 1").select("digit", "rest", "first")
-    return samples.join(first, ["digit", "rest"]).where(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
+def _shared(samples: DataFrame, digit: str) -> DataFrame:
+    """The samples whose digit occurs more than once."""
+    counts = samples.groupBy(digit).agg(F.count("*").alias("n"))
+    return samples.join(counts.where("n > 1").select(digit), digit, "left_semi")
+
+
+def _later(samples: DataFrame, digits: list[str]) -> DataFrame:
+    """Place of each sample that agrees with an earlier one on all digits."""
+    first = samples.groupBy(*digits).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
+    first = first.where("n > 1").select(*digits, "first")
+    return samples.join(first, digits).where(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
 
 
 def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
@@ -148,17 +150,16 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
     A place packs the first start (above the low 8 bits) and how many starts follow it.
     """
     samples = docs.mapInArrow(_samples, "digit long, rest long, doc_id long, place long")
-    shared = samples.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    samples = steps.write(samples.join(shared, "digit", "left_semi"), "samples")
-    later = steps.write(_later(samples), "repeats")
+    samples = steps.write(_shared(samples, "digit"), "samples")
+    later = steps.write(_later(samples, ["digit", "rest"]), "repeats")
 
     firsts = samples.groupBy("digit", "rest").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    firsts = steps.write(firsts.select("digit", "rest", "first.doc_id", "first.place"), "firsts")
-    edges = firsts.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1").select("digit")
-    edges = firsts.join(edges, "digit", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("place", "digit")).alias("places"))
+    firsts = steps.write(firsts.select("digit", "first.doc_id", "first.place"), "firsts")
+    edges = steps.write(_shared(firsts, "digit").groupBy("doc_id").agg(F.collect_list("place").alias("places")), "edges")
     windows = docs.join(edges, "doc_id").select("doc_id", "text", "places")
-    windows = steps.write(windows.mapInArrow(_windows, "digit long, rest long, doc_id long, place long"), "windows")
-    return later.union(_later(windows)).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    windows = steps.write(windows.mapInArrow(_windows, "window long, doc_id long, place long"), "windows")
+    windows = steps.write(_shared(windows, "window"), "shared_windows")
+    return later.union(_later(windows, ["window"])).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
