@@ -30,10 +30,6 @@ def date_parts(ts: str | Column) -> tuple[Column, Column, Column]:
     return d, F.date_format(d, "yyyy"), F.date_format(d, "MM")
 
 
-def period_to_int(period: str | Column) -> Column:
-    return col(period).cast("int")
-
-
 def period_date(period: str | Column) -> Column:
     """First day of a ``yyyyMM`` integer month."""
     p = col(period)
@@ -107,13 +103,15 @@ def stable_round(c: str | Column, digits: int = STABLE_DIGITS) -> Column:
     A sum, mean or spread of doubles depends in its last bits on the order in
     which partial results are merged, which varies from run to run and
     cluster to cluster.  Rounding makes such statistics reproducible, so the
-    distinct values and ties of the features built on them are too.  Only
-    exact steps are used: the power of ten is an exact double (the scale is
-    kept within 0..22, and magnitudes from 1e15 up are left as they are) and floor, product and quotient are single IEEE
-    operations, so any engine that follows the same recipe agrees.
+    distinct values and ties of the features built on them are too.  The value
+    is brought to ``digits`` digits before the point by a power of ten, rounded
+    and brought back.  From 1e-11 to 1e33 that power is an exact double and
+    each step a single IEEE operation, so any engine that follows the same
+    recipe agrees to the last bit.
     """
     x = col(c)
-    scale = F.least(F.greatest(F.lit(digits - 1) - F.floor(F.log10(F.abs(x))), F.lit(0)), F.lit(22))
-    p = F.pow(F.lit(10.0), scale)
-    exact = x.isNull() | (x == 0) | F.isnan(x) | (F.abs(x) >= 1e15)
-    return F.when(exact, x).otherwise(F.floor(x * p + 0.5) / p)
+    scale = F.lit(digits - 1) - F.floor(F.log10(F.abs(x)))
+    up = F.pow(F.lit(10.0), F.least(F.greatest(scale, F.lit(0)), F.lit(308)))
+    down = F.pow(F.lit(10.0), F.greatest(-scale, F.lit(0)))
+    as_is = x.isNull() | (x == 0) | F.isnan(x) | (F.abs(x) == float("inf"))
+    return F.when(as_is, x).otherwise(F.floor(x * up / down + 0.5) / up * down)

@@ -200,26 +200,3 @@ def approx_distinct_providers(activity: DataFrame, rsd: float = 0.01) -> DataFra
         .groupBy("icce_name", "post_pd")
         .agg(F.approx_count_distinct("provider_number", rsd).alias("providers"))
     )
-
-
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each non-null value, most frequent first."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).count().orderBy(F.desc("count"), col)
-
-
-def preview(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in ``order``: a top-k, not a full sort."""
-    return df.orderBy(*order).limit(n)
-
-
-def sort_nulls_first(df: DataFrame, col: str, *then: str) -> DataFrame:
-    """Rows without a value in ``col`` (cells without activity) first."""
-    return df.orderBy(F.col(col).asc_nulls_first(), *then)
-
-
-def append_rows(*frames: DataFrame) -> DataFrame:
-    """Union of same-schema partial results by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

@@ -82,14 +82,16 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def registry_lookup(ids: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(dimension rows, misses) for the lookup ids against the stored answers.
+def resolve_ids(ids: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every lookup id with its current stored answer, or nulls where none is stored."""
+    return ids.join(flatten_responses(latest_answers(responses)), "npi", "left")
+
+
+def split_lookup(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(dimension rows, misses) of resolved ids.
 
-    Each id resolves to its current stored answer only.  The misses carry a
-    reason: ``not_fetched``, ``malformed`` or ``no_results``.
+    The misses carry a reason: ``not_fetched``, ``malformed`` or ``no_results``.
     """
-    flat = flatten_responses(latest_answers(responses))
-    joined = ids.join(flat, "npi", "left")
     found = joined.where(F.col("usable")).select(
         F.col("number").alias("npi"), *DIMENSION_COLUMNS[1:]
     )
@@ -99,6 +101,11 @@ def registry_lookup(ids: DataFrame, responses: DataFrame) -> tuple[DataFrame, Da
     return found, misses
 
 
+def registry_lookup(ids: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(dimension rows, misses) for the lookup ids against the stored answers."""
+    return split_lookup(resolve_ids(ids, responses))
+
+
 def registry_dimension(activity: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Registry dimension for the valid ids of ``activity``, and the missed ids."""
     return registry_lookup(valid_lookup_ids(activity), responses)
@@ -107,10 +114,13 @@ def registry_dimension(activity: DataFrame, responses: DataFrame) -> tuple[DataF
 def enrich_activity(cleaned: DataFrame, dimension: DataFrame) -> DataFrame:
     """Left join cleaned activity to the registry and derive three 0/1 flags.
 
-    The dimension has one row per id, so every activity row stays once.
+    The dimension has one row per id, so every activity row stays once.  Rows
+    without an id get negative numbers, which no provider has, so that they
+    spread over all join partitions.
     """
-    dim = dimension.select(*DIMENSION_COLUMNS)
-    return cleaned.join(dim, "npi", "left").select(
+    dim = dimension.select(F.col("npi").alias("_id"), *DIMENSION_COLUMNS[1:])
+    nobody = -1 - F.pmod(F.xxhash64(*[c for c in cleaned.columns if c != "npi"]), F.lit(1_000_000))
+    return cleaned.withColumn("_id", F.coalesce(F.col("npi").cast("bigint"), nobody)).join(dim, "_id", "left").select(
         *cleaned.columns,
         *DIMENSION_COLUMNS[1:],
         flag(F.col("sole_proprietor") == "YES").alias("is_sole_prop"),

@@ -8,8 +8,6 @@ inside ``spark.checkpoint.dir`` and say where in their docstring.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +16,12 @@ from staffcast.operators import profile as P
 from staffcast.operators import screening as S
 from staffcast.operators.activity import fill_defaults
 from staffcast.operators.registry import (enrich_activity, flatten_responses, latest_answers,
-                                          registry_dimension, valid_lookup_ids)
+                                          registry_dimension, resolve_ids, split_lookup, valid_lookup_ids)
 from staffcast.operators.timeseries import WINDOWS, window_features
 from staffcast.operators.validation import reason_counts, validate_activity, validate_requests
 from staffcast.plans.panel import (KEYS, Inputs, cleaned_activity, exclude_departments, features_long,
                                    filled_long, fte_deviation_panel, monthly_panel, write_feature_table)
-from staffcast.session import run_folder
+from staffcast.session import run_folder, written
 from staffcast.sources.tables import read_activity, read_requests, read_responses, write_csv_gz
 
 REVIEW_FEATURE = "provider_clinical_fte_sum_mav_3_vs_total"
@@ -32,22 +30,27 @@ REVIEW_LABEL = "target_30"
 _feature_tables: dict[tuple, str] = {}
 
 
-def _inputs_key(folder: str) -> tuple:
-    names = ("provider_activity", "hiring_requests", "registry_responses")
-    stamps = []
-    for n in names:
-        p = os.path.join(folder, f"{n}.parquet")
-        stamps.append(os.path.getmtime(p) if os.path.exists(p) else None)
-    return (os.path.abspath(folder), *stamps)
+def inputs_key(spark: SparkSession, folder: str) -> tuple:
+    """What a result kept for this session depends on: the session and the input files.
+
+    The files' names, sizes and times come from Spark's own listing, so they are known on any
+    storage that Spark reads; their content is not read.
+    """
+    paths = [f"{folder}/{name}.parquet" for name in ("provider_activity", "hiring_requests", "registry_responses")]
+    files = spark.read.format("binaryFile").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return (spark.sparkContext.applicationId, folder, *files.agg(F.count("*"), F.sum(state)).first())
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The long feature table of ``folder``, written once per session and reused.
 
-    Written as parquet under the checkpoint folder; later jobs in the same
-    session on unchanged inputs read the written table instead of rebuilding it.
+    Written as parquet under the checkpoint folder, with the null audit of the
+    gap filling in a ``_null_audit`` folder inside it, which readers of the table
+    skip.  Later jobs in the same session on unchanged inputs read the written
+    table instead of rebuilding it.
     """
-    key = _inputs_key(folder)
+    key = inputs_key(spark, folder)
     path = _feature_tables.get(key)
     if path is not None:
         try:
@@ -55,11 +58,18 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
         except Exception:
             _feature_tables.pop(key, None)
     path = run_folder(spark, "feature_table")
-    df = write_feature_table(features_long(monthly_panel(Inputs.read(spark, folder))), path)
+    panel = written(monthly_panel(Inputs.read(spark, folder)), "monthly_panel")
+    df = write_feature_table(features_long(panel), path)
+    audit_gap_filling(panel).write.parquet(f"{path}/_null_audit")
     _feature_tables[key] = path
     return df
 
 
+def audit_gap_filling(panel: DataFrame) -> DataFrame:
+    """Rows and nulls of every column of a written panel, before and after gap filling."""
+    return P.null_audit(panel, filled_long(panel, KEYS), [*KEYS, *L.LABELS])
+
+
 def cells(spark: SparkSession, folder: str) -> DataFrame:
     """One row per department-month of the feature table, with its four labels."""
     return feature_table(spark, folder).where(F.col("feature") == "post_pd_count").select(*KEYS, *L.LABELS)
@@ -152,7 +162,8 @@ def registry_answer_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
     """Registry dimension; written as gzip CSV with the missed ids beside it."""
-    dim, misses = registry_dimension(read_activity(spark, folder), read_responses(spark, folder))
+    found = written(resolve_ids(valid_lookup_ids(read_activity(spark, folder)), read_responses(spark, folder)), "registry_lookup")
+    dim, misses = split_lookup(found)
     out = run_folder(spark, "registry_dimension_build")
     write_csv_gz(dim, f"{out}/dimension")
     misses.select("npi").write.parquet(f"{out}/misses")
@@ -229,13 +240,12 @@ def baseline_deviation_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_expansion(spark: SparkSession, folder: str) -> DataFrame:
-    """The long feature table; written under the checkpoint folder."""
+    """The long feature table; written under the checkpoint folder with its null audit."""
     return feature_table(spark, folder)
 
 
 def panel_null_audit(spark: SparkSession, folder: str) -> DataFrame:
-    panel = monthly_panel(Inputs.read(spark, folder))
-    return P.null_audit(panel, filled_long(panel, KEYS), [*KEYS, *L.LABELS])
+    return audit_gap_filling(written(monthly_panel(Inputs.read(spark, folder)), "monthly_panel"))
 
 
 def department_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,22 +283,22 @@ def _review_rows(spark, folder, feature=REVIEW_FEATURE, label=REVIEW_LABEL):
     return P.feature_rows(feature_table(spark, folder), feature, label)
 
 
-def class_conditional_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return P.describe_by_class(_review_rows(spark, folder))
+def class_conditional_summary(spark: SparkSession, folder: str, feature: str = REVIEW_FEATURE, label: str = REVIEW_LABEL) -> DataFrame:
+    return P.describe_by_class(_review_rows(spark, folder, feature, label))
 
 
-def shared_bin_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return P.shared_bin_histogram(_review_rows(spark, folder))
+def shared_bin_histogram(spark: SparkSession, folder: str, feature: str = REVIEW_FEATURE, label: str = REVIEW_LABEL) -> DataFrame:
+    return P.shared_bin_histogram(_review_rows(spark, folder, feature, label))
 
 
-def per_class_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return P.histogram_by_class(_review_rows(spark, folder))
+def per_class_histogram(spark: SparkSession, folder: str, feature: str = REVIEW_FEATURE, label: str = REVIEW_LABEL) -> DataFrame:
+    return P.histogram_by_class(_review_rows(spark, folder, feature, label))
 
 
-def roc_curve_points(spark: SparkSession, folder: str) -> DataFrame:
+def roc_curve_points(spark: SparkSession, folder: str, feature: str = REVIEW_FEATURE, label: str = REVIEW_LABEL) -> DataFrame:
     from staffcast.operators.metrics import compact_scores, roc_points
 
-    rows = _review_rows(spark, folder).withColumn("_k", F.lit(1))
+    rows = _review_rows(spark, folder, feature, label).withColumn("_k", F.lit(1))
     return roc_points(compact_scores(rows, ["_k"], "x", "label"), ["_k"], "x").drop("_k")
 
 
@@ -323,7 +333,7 @@ _reports: dict[tuple, str] = {}
 
 def screening_report_table(spark: SparkSession, folder: str) -> DataFrame:
     """The screening report, written as gzip CSV and parquet once per session."""
-    key = _inputs_key(folder)
+    key = inputs_key(spark, folder)
     path = _reports.get(key)
     if path is not None:
         try:
@@ -343,24 +353,24 @@ def single_variable_screening(spark: SparkSession, folder: str) -> DataFrame:
     return screening_report_table(spark, folder)
 
 
-def top_screened_features(spark: SparkSession, folder: str) -> DataFrame:
-    return S.top_k(screening_report_table(spark, folder), "lm_auc", 20)
+def top_screened_features(spark: SparkSession, folder: str, metric: str = "lm_auc", k: int = 20) -> DataFrame:
+    return S.top_k(screening_report_table(spark, folder), metric, k)
 
 
-def wrv_feature_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return S.top_k(screening_report_table(spark, folder), "lm_auc", 20, pattern="wrv")
+def wrv_feature_ranking(spark: SparkSession, folder: str, metric: str = "lm_auc", k: int = 20) -> DataFrame:
+    return S.top_k(screening_report_table(spark, folder), metric, k, pattern="wrv")
 
 
-def screening_review(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 20 pairs by logistic AUC; the side views are written beside it."""
+def screening_review(spark: SparkSession, folder: str, feature: str = REVIEW_FEATURE, label: str = REVIEW_LABEL, k: int = 20) -> DataFrame:
+    """Top ``k`` pairs by logistic AUC; the side views of one pair are written beside it."""
     report = screening_report_table(spark, folder)
     out = run_folder(spark, "screening_review")
-    S.top_k(report, "lm_auc", 20, pattern="wrv").write.parquet(f"{out}/wrv_feature_ranking")
+    S.top_k(report, "lm_auc", k, pattern="wrv").write.parquet(f"{out}/wrv_feature_ranking")
     P.positives_by_entity(cells(spark, folder)).write.parquet(f"{out}/positive_months_by_department")
-    rows = _review_rows(spark, folder)
+    rows = _review_rows(spark, folder, feature, label)
     P.describe_by_class(rows).write.parquet(f"{out}/class_conditional_summary")
     P.shared_bin_histogram(rows).write.parquet(f"{out}/shared_bin_histogram")
     P.histogram_by_class(rows).write.parquet(f"{out}/per_class_histogram")
-    top = S.top_k(report, "lm_auc", 20)
+    top = S.top_k(report, "lm_auc", k)
     return top.select("rank", "feature", "target", F.col("metric_value").alias("lm_auc"))
 

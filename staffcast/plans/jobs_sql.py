@@ -213,8 +213,9 @@ WITH {_ENRICH_CTE} SELECT * FROM enriched
 
 def _stable(e: str, digits: int = 12) -> str:
     """``e`` rounded to ``digits`` significant digits, half up, by exact steps."""
-    p = f"pow(10.0, least(greatest({digits - 1} - floor(log10(abs({e}))), 0), 22))"
-    return f"(CASE WHEN {e} IS NULL OR {e} = 0 OR isnan({e}) OR abs({e}) >= 1e15 THEN {e} ELSE floor({e} * {p} + 0.5) / {p} END)"
+    scale = f"({digits - 1} - floor(log10(abs({e}))))"
+    up, down = f"pow(10.0, greatest({scale}, 0))", f"pow(10.0, greatest(-{scale}, 0))"
+    return f"(CASE WHEN {e} IS NULL OR {e} = 0 OR isnan({e}) OR isinf({e}) THEN {e} ELSE floor({e} * {up} / {down} + 0.5) / {up} * {down} END)"
 
 
 _ROLLUP_AGGS = ",\n    ".join(

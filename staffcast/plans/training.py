@@ -19,9 +19,9 @@ from staffcast.operators import treatment as T
 from staffcast.operators.activity import MEASURES
 from staffcast.operators.labels import request_label_panel
 from staffcast.operators.metrics import auc_from_counts, classification_metrics, compact_scores
-from staffcast.plans.jobs import _inputs_key
+from staffcast.plans.jobs import inputs_key
 from staffcast.plans.panel import KEYS, cleaned_activity
-from staffcast.session import cut_lineage, run_folder
+from staffcast.session import cut_lineage, run_folder, written
 from staffcast.sources.tables import read_activity, read_requests
 
 MATRIX_COLUMNS = ("icce", "post_pd", "npi", "label", "provider_type", *MEASURES)
@@ -58,7 +58,7 @@ class Prepared:
 
 
 def prepare(spark: SparkSession, folder: str) -> Prepared:
-    matrix = training_matrix(read_requests(spark, folder), cleaned_activity(read_activity(spark, folder)))
+    matrix = provider_training_matrix(spark, folder)
     rows = cut_lineage(T.split_cells(matrix))
     train = rows.where(F.col("split") == "train").drop("split")
     test = rows.where(F.col("split") == "test").drop("split")
@@ -73,14 +73,15 @@ _prepared: dict[tuple, Prepared] = {}
 
 
 def prepared(spark: SparkSession, folder: str) -> Prepared:
-    key = _inputs_key(folder)
+    key = inputs_key(spark, folder)
     if key not in _prepared:
         _prepared[key] = prepare(spark, folder)
     return _prepared[key]
 
 
 def provider_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return training_matrix(read_requests(spark, folder), cleaned_activity(read_activity(spark, folder)))
+    cleaned = written(cleaned_activity(read_activity(spark, folder)).select(*KEYS, "npi", "provider_type", *MEASURES), "cleaned_activity")
+    return training_matrix(read_requests(spark, folder), cleaned)
 
 
 def train_test_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,7 @@ _searches: dict[tuple, tuple] = {}
 
 
 def tuned(spark: SparkSession, folder: str, n_trials: int = DEFAULT_TRIALS):
-    key = (_inputs_key(folder), n_trials)
+    key = (inputs_key(spark, folder), n_trials)
     if key not in _searches:
         p = prepared(spark, folder)
         model, trials = C.search(p.train_treated, p.model.variables, C.sample_trials(n_trials))

@@ -42,3 +42,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder and read back.
+
+    Each reader then scans files instead of repeating the work, and Spark knows the table's size,
+    so it broadcasts the small ones only.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -47,10 +47,11 @@ def test_text_counts_and_ratios(spark):
 
 def test_stable_round_recipe(spark):
     def recipe(x):
-        if x is None or x == 0 or math.isnan(x) or abs(x) >= 1e15:
+        if x is None or x == 0 or math.isnan(x):
             return x
-        p = 10.0 ** min(max(11 - math.floor(math.log10(abs(x))), 0), 22)
-        return math.floor(x * p + 0.5) / p
+        scale = 11 - math.floor(math.log10(abs(x)))
+        up, down = 10.0 ** max(scale, 0), 10.0 ** max(-scale, 0)
+        return math.floor(x * up / down + 0.5) / up * down
 
     rnd = __import__("random").Random(5)
     vals = [rnd.uniform(-1, 1) * 10 ** rnd.uniform(-9, 14) for _ in range(2000)]
@@ -61,6 +62,10 @@ def test_stable_round_recipe(spark):
         want = recipe(v)
         assert (g is None and want is None) or (math.isnan(g) and math.isnan(want)) or g == want, (v, g, want)
     assert recipe(0.1 + 0.2) == 0.3 and recipe(1 / 3) == 0.333333333333
+    # the same relative precision at every size
+    wide = [1.23456789012345 * 10.0**e for e in (-200, -40, -12, 15, 18, 40, 200)]
+    kept = spark.createDataFrame([(v,) for v in wide], "x double").select(stable_round("x")).collect()
+    assert all(abs(r[0] / v - 1.23456789012 / 1.23456789012345) < 1e-14 for r, v in zip(kept, wide))
     # twice equals once
     twice = [r[0] for r in df.select(stable_round(stable_round("x"))).collect()]
     assert all(a == b or (a is None and b is None) or (math.isnan(a) and math.isnan(b)) for a, b in zip(got, twice))
