@@ -6,12 +6,12 @@ the corpus holds.  The plan is a list of bin types, each a set of lengths and ho
 to fill.  A best-fit start is improved by a local search that moves a piece, swaps one for one or
 two for one between underfull bins whenever that raises the sum of squared fills, which empties
 the least filled bins.  Spark counts the lengths, ranks the pieces of each length and looks up the
-place that the plan has for each rank.
+place that the plan has for each rank; the token ids themselves stay with their pieces and are
+joined to the places at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -28,6 +28,8 @@ CAPACITY = 1024
 END_OF_TEXT = 2
 #: About how many pieces of one length are ranked in one group.
 RANKED_TOGETHER = 20_000
+#: About how many pieces, each with its ids, leave the tokenizer in one batch.
+WRITTEN_TOGETHER = 4_096
 #: Changes tried by the local search before it settles for the packing it has.
 SEARCH_STEPS = 200_000
 
@@ -148,62 +150,67 @@ def slots(bins: Bins) -> np.ndarray:
 
 
 def _tokenized(path: str, capacity: int, end: int):
+    schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(path)
+        rows = []
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokenizer.encode(text.as_py() or ""), np.uint32(end))
+                ids = np.append(tokenizer.encode(text.as_py() or ""), np.uint32(end)).astype("<u4")
                 n = len(ids)
                 start = 0
                 for piece, stop in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
-                    rows.append((doc_id, piece, start, stop - start, zlib.crc32(ids[start:stop].astype("<u4").tobytes())))
+                    rows.append((doc_id, piece, start, stop - start, ids[start:stop].tobytes()))
                     start = stop
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+                if len(rows) >= WRITTEN_TOGETHER:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema)
+                    rows = []
+        if rows:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema)
 
     return run
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32``: each document's ids and an end id, cut to size."""
+    """``doc_id, piece, start, length, ids``: each document's ids and an end id, cut to size."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(_tokenized(tokenizer, capacity, end), "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.mapInArrow(_tokenized(tokenizer, capacity, end), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into as few sequences of ``capacity`` tokens as the search finds.
 
-    One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.  A
-    document longer than a sequence is cut into full sequences and one shorter first piece; others
-    stay whole.  A null text is an empty one and still takes its end id.  ``ids_crc32`` is the
-    checksum of a piece's ids as little-endian unsigned 32-bit integers.  Sequences are filled
-    without gaps from offset 0.  Other columns are ignored; no rows give no rows.
+    One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.  A document
+    longer than a sequence is cut into full sequences and one shorter first piece; others stay
+    whole.  A null text is an empty one and still takes its end id.  ``ids`` holds a piece's token
+    ids as little-endian unsigned 32-bit integers, so a sequence is the ``ids`` of its pieces joined
+    in the order of ``offset``.  Sequences are filled without gaps from offset 0.  Other columns are
+    ignored; no rows give no rows.
     """
     steps = Steps(docs.sparkSession, "packing")
-    pieces = steps.write(tokenized_pieces(docs, tokenizer, capacity, end), "pieces")
+    pieces = tokenized_pieces(docs, tokenizer, capacity, end).withColumn("row", F.monotonically_increasing_id())
+    pieces = steps.write(pieces, "pieces", compression="zstd")
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     table = slots(improve(best_fit(histogram, capacity), capacity))
 
     groups = sum(histogram.values()) // RANKED_TOGETHER + 1
-    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    keys = pieces.select("row", "doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("part"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.groupBy("length", "part").count().select(
+    offsets = keys.groupBy("length", "part").count().select(
         "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before")
     )
     rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
-    ranked = pieces.withColumn("rank", rank).join(offsets, ["length", "part"])
-    ranked = ranked.select("doc_id", "piece", "start", "length", "ids_crc32", (F.col("rank") + F.col("before")).alias("rank"))
+    ranked = keys.withColumn("rank", rank).join(offsets, ["length", "part"])
+    ranked = ranked.select("row", "length", (F.col("rank") + F.col("before")).alias("rank"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = table[:, 0] << 44 | table[:, 1]
         for batch in batches:
-            length, rank = batch.column(3).to_numpy(), batch.column(5).to_numpy()
+            length, rank = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             slot = table[np.searchsorted(starts, length << 44 | rank, "right") - 1]
-            columns = [*batch.columns[:5], pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])]
-            yield pa.record_batch(columns, [*batch.schema.names[:5], "sequence_id", "offset"])
+            yield pa.record_batch([batch.column(0), pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])], ["row", "sequence_id", "offset"])
 
-    return ranked.mapInArrow(placed, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    # Only the places are hashed, which are small; a sort merge join would sort all ids.
+    places = ranked.mapInArrow(placed, "row long, sequence_id long, offset long").hint("shuffle_hash")
+    return pieces.join(places, "row").drop("row")

@@ -50,8 +50,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens, one row per piece."""
-    return packing.pack(read(spark, folder, "documents"), tokenizer_path())
+    """All documents packed into sequences of 1024 tokens: place and checksum of every piece."""
+    packed = packing.pack(read(spark, folder, "documents"), tokenizer_path())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

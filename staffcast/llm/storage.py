@@ -36,8 +36,8 @@ class Steps:
         self.spark = spark
         self.folder = run_folder(spark, job)
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
         path = f"{self.folder}/{name}"
         with shuffles_dropped(self.spark):
-            df.write.parquet(path)
+            df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -124,7 +124,7 @@ def test_packing(spark):
         ids = np.array([*exact.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         own = rows[rows.doc_id == i].sort_values("piece")
         assert own.length.sum() == len(ids) and (own.length.iloc[1:] == 256).all()
-        assert [zlib.crc32(ids[a : a + n].tobytes()) for a, n in zip(own.start, own.length)] == own.ids_crc32.tolist()
+        assert [ids[a : a + n].tobytes() for a, n in zip(own.start, own.length)] == [bytes(piece) for piece in own.ids]
     rows = rows.sort_values(["sequence_id", "offset"])
     bins = rows.groupby("sequence_id")
     assert (rows.offset == bins.length.cumsum() - rows.length).all()
@@ -132,6 +132,13 @@ def test_packing(spark):
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // 256) * 1.05 + 1
 
 
+def test_packed_sequences_digest_the_packed_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    digests = queries.packed_sequences(spark, folder).toPandas().set_index(["doc_id", "piece"]).ids_crc32
+    packed = packing.pack(queries.read(spark, folder, "documents"), queries.tokenizer_path()).toPandas().set_index(["doc_id", "piece"]).ids
+    assert len(packed) and {k: zlib.crc32(ids) for k, ids in packed.items()} == digests.to_dict()
+
+
 def test_local_search_empties_bins():
     start = Counter({(6, 2): 1, (5, 3): 1, (4,): 1})
     packed = packing.improve(start, 10)
