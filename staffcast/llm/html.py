@@ -28,13 +28,18 @@ INLINE = frozenset(
 ARTICLES = frozenset(("article", "main"))
 ASIDES = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog"))
 CONTAINERS = ARTICLES | ASIDES | frozenset("div section ul ol dl table tr td th blockquote figure details fieldset body".split())
-#: Words in a container's class, id or role that mark it as something other than the article.
-MARKS = re.compile(
-    r"(?:^|[\s\"'=_-])(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|login"
+#: Names in a container's class, id or role that mark it as something other than the article.
+MARKS = (
+    r"(?:ads?|advert\w*|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|login"
     r"|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|recommended|related|replies|respond|search|share|sharing"
-    r"|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[\s\"'_-])",
-    re.I,
+    r"|sidebar|signup|social|sponsor\w*|subscribe|tags|toolbar|widget)"
 )
+_MARK = re.compile(MARKS, re.I)
+_MARKED_PART = re.compile(rf"(?:^|[_-]){MARKS}(?:$|[_-])", re.I)
+#: Names that tell what a page has, lacks or is about, such as ``has-sidebar``.
+_STATE = re.compile(r"(?:has|no|not|is|with|without|tag|category)[_-]|.*[_-](?:open|closed|enabled|disabled)$", re.I)
+#: How surely a container is something else: by a part of a longer name, or by a name or element of its own.
+PERHAPS, SURELY = 1, 2
 _ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>",
@@ -105,18 +110,51 @@ def block_tree() -> Node:
     return fit_tree(table[:, :-1], table[:, -1], depth=6)
 
 
+def _mark(name: str, attributes: str) -> int:
+    """How surely an element's name, class, id or role marks it as something other than the article."""
+    if name == "body":
+        return 0
+    names = [n for value in _ATTRIBUTES.findall(attributes) for n in value.strip("\"'").split() if not _STATE.match(n)]
+    if (name in ASIDES and name != "form") or any(map(_MARK.fullmatch, names)):
+        return SURELY
+    return PERHAPS if name == "form" or any(map(_MARKED_PART.search, names)) else 0
+
+
+def _marks_around(marks: list[list[int]]) -> list[int]:
+    """The surest mark of each marked container and those around it."""
+    around = [0]
+    for parent, mark in marks[1:]:
+        around.append(max(around[parent], mark))
+    return around
+
+
+def _unmark(marks: list[list[int]], at: int) -> None:
+    """Ignore the mark of a container and of all around it."""
+    while at and marks[at][1]:
+        marks[at][1] = 0
+        at = marks[at][0]
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """Text, words, linked words, in an article, in a marked container: for every block in order."""
-    blocks: list[tuple[str, int, int, bool, bool]] = []
+    """Text, words, linked words, in an article, in a marked container: for every block in order.
+
+    Marks around the main element are ignored, and so are uncertain ones around the longest article
+    if it has more words than all unmarked text: such containers hold the page, not an extra.
+    """
+    blocks: list[tuple[str, int, int, int, int]] = []
     texts: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []
-    linked, link, article, marked = 0, False, False, False
+    opened: list[tuple[str, int, int]] = []
+    # Container around and mark of each marked container, words and container of each article; number 0 is none.
+    marks, articles = [[0, 0]], [[0, 0]]
+    linked, link, article, marked = 0, False, 0, 0
 
     def close() -> None:
         nonlocal linked
         words = "".join(texts).split()
         if words:
             blocks.append((" ".join(words), len(words), min(linked, len(words)), article, marked))
+            if article:
+                articles[article][0] += len(words)
         texts.clear()
         linked = 0
 
@@ -151,11 +189,22 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 del opened[places[-1] :]
         elif not tag[4].endswith("/"):
             opened.append((name, article, marked))
-            article = article or name in ARTICLES
-            marked = marked or name in ASIDES or (name != "body" and any(MARKS.search(v) for v in _ATTRIBUTES.findall(tag[4])))
+            if mark := _mark(name, tag[4]):
+                marks.append([marked, mark])
+                marked = len(marks) - 1
+            if name in ARTICLES:
+                articles.append([0, marked])
+                article = len(articles) - 1
+            if name == "main":
+                _unmark(marks, marked)
     add(page[at:])
     close()
-    return blocks
+    around = _marks_around(marks)
+    size, container = max(articles, key=lambda a: a[0])
+    if around[container] == PERHAPS and size > sum(block[1] for block in blocks if not around[block[4]]):
+        _unmark(marks, container)
+        around = _marks_around(marks)
+    return [(text, words, links, article > 0, around[marked] > 0) for text, words, links, article, marked in blocks]
 
 
 def _features(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:

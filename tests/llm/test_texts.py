@@ -96,6 +96,15 @@ def test_main_text():
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div class="page no-comments"', 'div class="header-fixed"', 'form id="page"'])
+def test_marks_of_a_wrapper_spare_the_article(wrapper):
+    extras = '<div class="related-posts"><article>Another story that you may like to read after this one.</article></div><div id="comments"><article>First!</article></div>'
+    article = f"<article class='post tag-social'><h1>Fish</h1><p>{'Salt and vinegar. ' * 9}</p></article>"
+    text = f"Fish\n{('Salt and vinegar. ' * 9).strip()}"
+    assert html.main_text(f"<{wrapper}>{article}</{wrapper.split()[0]}>{extras}") == text
+    assert html.main_text(f"<{wrapper}><main>{article}</main>{extras}</{wrapper.split()[0]}>") == text
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "http://WWW.Example.com/en/1?x"), (2, "https://a.example.com/en/2"), (3, "no url"), (4, None), (5, "http://x.net/es/9#a"), (6, "http://xnet/es/1"), (7, "http://b.com")]
     got = {r["page_id"]: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), queries.URL_RULES).collect()}
