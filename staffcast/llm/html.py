@@ -21,6 +21,8 @@ from staffcast.llm.trees import Node, fit_tree, predict
 
 #: Elements whose content is never shown as text, or is input rather than text.
 HIDDEN = "script|style|title|noscript|template|svg|iframe|object|select|textarea|button"
+#: Those that hold plain characters, so that one without a closing tag runs to the end of the page.
+RAW = frozenset(("script", "style", "title", "textarea"))
 #: Elements that run inside a line of text and do not end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -41,10 +43,13 @@ _STATE = re.compile(r"(?:has|no|not|is|with|without|tag|category)[_-]|.*[_-](?:o
 #: How surely a container is something else: by a part of a longer name, or by a name or element of its own.
 PERHAPS, SURELY = 1, 2
 _ATTRIBUTES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+_QUOTED = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])({_QUOTED}|[^>]*)>|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)({_QUOTED})>|</?[a-z][^>]*>",
     re.I | re.S,
 )
+#: The next tag that can end each hidden element: its closing tag or, outside raw text, another opening one.
+_ENDS = {name: re.compile(rf"<(/{'' if name in RAW else '?'}){name}(?=[\s/>])[^>]*>", re.I) for name in HIDDEN.split("|")}
 
 #: Blocks labelled by hand: words and link density of the block, of the one before and of the one
 #: after, in an article (1) or not, in a marked container or not, and whether it is main text.
@@ -135,6 +140,17 @@ def _unmark(marks: list[list[int]], at: int) -> None:
         at = marks[at][0]
 
 
+def _hidden_until(page: str, name: str, attributes: str, at: int) -> int:
+    """Where the hidden element ends whose opening tag ends at ``at``; there itself if it is empty or never closed."""
+    empty = attributes.endswith("/")
+    if empty and name not in RAW:
+        return at
+    end = _ENDS[name].search(page, at)
+    if end and end[1]:
+        return end.end()
+    return len(page) if name in RAW and not empty else at
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """Text, words, linked words, in an article, in a marked container: for every block in order.
 
@@ -166,13 +182,16 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 linked += len(texts[-1].split())
 
     at = 0
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         add(page[at : tag.start()])
         at = tag.end()
-        name = (tag[3] or "").lower()
+        if tag[1]:
+            at = _hidden_until(page, tag[1].lower(), tag[2], at)
+            continue
+        name = (tag[4] or "").lower()
         if name in INLINE:
             if name == "a":
-                link = not tag[2]
+                link = not tag[3]
             elif name == "br":
                 texts.append(" ")
             continue
@@ -182,14 +201,14 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         link = False
         if name not in CONTAINERS:
             continue
-        if tag[2]:
+        if tag[3]:
             places = [i for i, frame in enumerate(opened) if frame[0] == name]
             if places:
                 _, article, marked = opened[places[-1]]
                 del opened[places[-1] :]
-        elif not tag[4].endswith("/"):
+        elif not tag[5].endswith("/"):
             opened.append((name, article, marked))
-            if mark := _mark(name, tag[4]):
+            if mark := _mark(name, tag[5]):
                 marks.append([marked, mark])
                 marked = len(marks) - 1
             if name in ARTICLES:

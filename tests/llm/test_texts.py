@@ -105,6 +105,17 @@ def test_marks_of_a_wrapper_spare_the_article(wrapper):
     assert html.main_text(f"<{wrapper}><main>{article}</main>{extras}</{wrapper.split()[0]}>") == text
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    ['<svg class="i"/>', '<svg class="i">', "<button-bar></button-bar>", "<button>", "<select>", '<object data="x">', '<iframe src="x">', "<svg><path/></svg>", "<button>Buy</button>"],
+)
+def test_hidden_elements_end_where_they_close(hidden):
+    page = f"<article><p>One</p>{hidden}<p>Two</p><button>Send</button><p>Three</p></article>"
+    assert html.main_text(page) == "One\nTwo\nThree"
+    assert html.main_text(f"{hidden}<article>All</article>") == "All"
+    assert html.main_text("<article>All</article><script>var unfinished = 1") == "All"
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "http://WWW.Example.com/en/1?x"), (2, "https://a.example.com/en/2"), (3, "no url"), (4, None), (5, "http://x.net/es/9#a"), (6, "http://xnet/es/1"), (7, "http://b.com")]
     got = {r["page_id"]: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), queries.URL_RULES).collect()}
