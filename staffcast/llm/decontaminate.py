@@ -1,8 +1,8 @@
 """Benchmark passages in documents: SimHash over item-sized windows.
 
 Both sides are read as word 5-grams.  A window can only resemble an item if it shares a 5-gram with
-one, so windows are placed where a document's 5-gram lines up with a benchmark's; each is as long as
-the item it lines up with.  A window's SimHash is compared with those of all items of its length
+one, so windows are placed where a document's 5-gram lines up with a benchmark's, and everywhere
+between two such places that one item can span; each is as long as the item it lines up with.  A window's SimHash is compared with those of all items of its length
 through a multi-index: the fingerprint is cut into 16 blocks of 4 bits, and by the pigeonhole
 principle two fingerprints within the radius of each other have a block that differs in at most one
 bit.  Candidates found that way are verified by the exact weighted similarity of their 5-grams,
@@ -99,6 +99,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = hits.join(small_side(lined), ["size", "gram"]).select("doc_id", "size", "n", "at", F.explode("places").alias("p"))
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("p.place"), F.col("n") - F.col("p.length")))
     starts = hits.select("doc_id", "size", F.col("p.length").alias("length"), start.alias("start")).distinct()
+    following = F.lead("start").over(Window.partitionBy("doc_id", "size", "length").orderBy("start"))
+    close = following - F.col("start") < F.col("length") + F.col("size") - 1
+    starts = starts.withColumn("last", F.when(close, following - 1).otherwise(F.col("start")))
+    starts = starts.select("doc_id", "size", "length", F.explode(F.sequence("start", "last")).alias("start"))
     starts = steps.write(starts, "starts")
 
     touched = docs.join(starts.select("doc_id").distinct(), "doc_id", "left_semi")

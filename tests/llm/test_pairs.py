@@ -118,3 +118,12 @@ def test_empty_tables(spark):
     assert repeats.remove_repeats(none).count() == 0
     assert decontaminate.contaminated(none, spark.createDataFrame([(1, "a b c d e f")], "item_id int, text string")).count() == 0
     assert decontaminate.contaminated(none, spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def test_best_window_between_aligned_places(spark):
+    """A made-up item with both ends replaced and two words put into its middle."""
+    item = [f"w{k}" for k in range(46)]
+    text = ["before", "x", *item[1:23], "i", "j", *item[23:45], "y", "after"]
+    docs = spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string")
+    found = decontaminate.contaminated(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 2, 46, 0.75)]
