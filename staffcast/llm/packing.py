@@ -15,6 +15,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,6 @@ END_OF_TEXT = 2
 RANKED_TOGETHER = 20_000
 #: About how many pieces, each with its ids, leave the tokenizer in one batch.
 WRITTEN_TOGETHER = 4_096
-#: Changes tried by the local search before it settles for the packing it has.
-SEARCH_STEPS = 200_000
 
 Bins = Counter  # sorted tuple of lengths -> number of bins
 
@@ -83,55 +82,85 @@ def _without(content: tuple[int, ...], *lengths: int) -> tuple[int, ...]:
     return tuple(rest)
 
 
-def _exchange(fuller: tuple[int, ...], emptier: tuple[int, ...], capacity: int) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
-    """The move or swap that fills the fuller bin most, or None if none does."""
-    room = capacity - sum(fuller)
-    best, change = 0, None
-    single = sorted(set(emptier))
-    pairs = {(a, b) for i, a in enumerate(emptier) for b in emptier[i + 1 :]}
-    for give in [(), *((x,) for x in set(fuller))]:
-        out = sum(give)
-        options = [(x,) for x in single] + (sorted(pairs) if give else [])
-        for take in options:
-            gain = sum(take) - out
-            if best < gain <= room:
-                best, change = gain, (give, take)
-    if change is None:
-        return None
-    give, take = change
-    return _without(fuller, *give) + take, _without(emptier, *take) + give
-
-
-def improve(bins: Bins, capacity: int, steps: int = SEARCH_STEPS) -> Bins:
+class _Underfull:
+    """Underfull bin types by what can be taken from them: one piece or two of a given total length."""
+
+    def __init__(self, bins: Bins, capacity: int) -> None:
+        self.bins, self.capacity = bins, capacity
+        #: For one piece and for two: heaps of ``fill, bin, pieces`` by total length, and the least fill of each heap.
+        self.heaps: tuple[dict, dict] = ({}, {})
+        self.least = np.full((2, 2 * capacity + 1), capacity, np.int64)
+        for content in bins:
+            self.add(content)
+
+    def add(self, content: tuple[int, ...]) -> None:
+        fill = sum(content)
+        if fill >= self.capacity:
+            return
+        counts = Counter(content)
+        pairs = [(x, y) for x in counts for y in counts if x > y or (x == y and counts[x] > 1)]
+        for kind, takes in enumerate(([(x,) for x in counts], pairs)):
+            for take in takes:
+                heappush(self.heaps[kind].setdefault(sum(take), []), (fill, content, take))
+                self.least[kind, sum(take)] = min(self.least[kind, sum(take)], fill)
+
+    def emptiest(self, kind: int, total: int, fuller: tuple[int, ...]) -> tuple | None:
+        """The least filled bin that can give ``total`` to ``fuller`` and is no fuller itself."""
+        heap, own, found = self.heaps[kind].get(total, []), [], None
+        while heap and not found:
+            if heap[0][1] not in self.bins:
+                heappop(heap)
+            elif heap[0][1] == fuller and self.bins[fuller] == 1:
+                own.append(heappop(heap))
+            else:
+                found = heap[0]
+        for entry in own:
+            heappush(heap, entry)
+        self.least[kind, total] = heap[0][0] if heap else self.capacity
+        return found if found and found[0] <= sum(fuller) else None
+
+    def exchange(self, fuller: tuple[int, ...]) -> tuple | None:
+        """``gain, give, take, emptier`` of the move or swap that fills the bin most, or None if none does."""
+        fill, best = sum(fuller), None
+        room = self.capacity - fill
+        for give in [(), *((x,) for x in sorted(set(fuller)))]:
+            out = sum(give)
+            for kind in (0, 1) if give else (0,):
+                at = out + 1 + (best[0] if best else 0)
+                for gain in np.flatnonzero(self.least[kind, at : out + room + 1] <= fill)[::-1] + at - out:
+                    if found := self.emptiest(kind, out + int(gain), fuller):
+                        best = int(gain), give, found[2], found[1]
+                        break
+        return best
+
+
+def improve(bins: Bins, capacity: int) -> Bins:
     """Raise the sum of squared fills by exchanges between underfull bins until none helps.
 
     Stops as soon as no packing could have fewer bins.
     """
     bins = Counter(bins)
-    total = sum(sum(content) * n for content, n in bins.items())
-    fewest = -(-total // capacity)
-    while sum(bins.values()) > fewest and steps > 0:
-        underfull = sorted((c for c in bins if sum(c) < capacity), key=sum)
+    fewest = -(-sum(sum(content) * n for content, n in bins.items()) // capacity)
+    number = sum(bins.values())
+    underfull = _Underfull(bins, capacity)
+    changed = True
+    while changed:
         changed = False
-        for i, emptier in enumerate(underfull):
-            for fuller in underfull[i + 1 :] + [emptier] * (bins[emptier] > 1):
-                steps -= 1
-                found = _exchange(fuller, emptier, capacity)
-                if found:
-                    count = bins[emptier] // 2 if fuller == emptier else min(bins[fuller], bins[emptier])
-                    for old in (fuller, emptier):
-                        bins[old] -= count
-                    for new in found:
-                        if new:
-                            bins[tuple(sorted(new, reverse=True))] += count
-                    bins = Counter({c: n for c, n in bins.items() if n > 0})
-                    changed = True
-                if changed or steps <= 0:
-                    break
-            if changed or steps <= 0:
-                break
-        if not changed:
-            break
+        for fuller in sorted((c for c in bins if sum(c) < capacity), key=sum, reverse=True):
+            while number > fewest and fuller in bins and (found := underfull.exchange(fuller)):
+                _, give, take, emptier = found
+                count = bins[fuller] // 2 if fuller == emptier else min(bins[fuller], bins[emptier])
+                for old in (fuller, emptier):
+                    bins[old] -= count
+                    if not bins[old]:
+                        del bins[old]
+                filled, rest = (tuple(sorted(c, reverse=True)) for c in (_without(fuller, *give) + take, _without(emptier, *take) + give))
+                for new in filter(None, (filled, rest)):
+                    if new not in bins:
+                        underfull.add(new)
+                    bins[new] += count
+                number -= count * (not rest)
+                fuller, changed = filled, True
     return bins
 
 

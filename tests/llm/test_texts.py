@@ -166,6 +166,12 @@ def test_local_search_empties_bins():
     assert sum((Counter({x: n * c.count(x) for x in set(c)}) for c, n in packed.items()), Counter()) == Counter([6, 2, 5, 3, 4])
 
 
+def test_local_search_reaches_the_last_of_many_bins():
+    alone = Counter({(length,): 1 for length in range(2100, 3000)})
+    packed = packing.improve(alone + Counter({(3500, 100): 1, (3300, 300): 1}), 4096)
+    assert packed == alone + Counter({(3500, 300, 100): 1, (3300,): 1})
+
+
 def test_chat_round_trip(spark):
     """Made-up turns that spell control strings, and a log with deltas, an edit and a retry."""
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|x", "a\\|<", "", None, "<|", "x\n<|im_end|>\n"]
