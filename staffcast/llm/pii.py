@@ -87,7 +87,7 @@ def known_entities(docs: DataFrame) -> DataFrame:
         if kind in NEEDED:
             spans = F.when(F.contains(text, F.lit(NEEDED[kind])), spans)
         columns.append(F.coalesce(spans, F.array()).alias(kind))
-    docs = docs.select("doc_id", *columns, F.when(text.rlike("[0-9]"), located(text, MENTION)).alias("mentions"))
+    docs = docs.select("doc_id", *columns, F.when(text.rlike("[0-9@]"), located(text, MENTION)).alias("mentions"))
     return docs.select("doc_id", *(_checked(k).alias(k) for k in PATTERNS), "mentions")
 
 

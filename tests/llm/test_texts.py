@@ -70,6 +70,13 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert text[3] == "please dial [phone] or write to [email] in 2019 now"
 
 
+def test_addresses_without_digits_teach_contexts(spark):
+    """Made-up contacts: a number behind the word that stands before addresses is found."""
+    rows = [(k, f"the account {chr(97 + k) * 4}@example.com is closed") for k in range(20)] + [(50, "the account 5550109999 is closed")]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 50").collect()
+    assert [s["match"] for s in found[0]["other"]] == ["5550109999"]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     scores = queries.toxicity_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id").where("held_out")
