@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffcast.llm import chat, decontaminate, html, neardup, packing, pii, quality, repeats, toxicity, urls
+from staffcast.llm import alignment, chat, collocations, decontaminate, html, linededup, neardup, packing, pii, quality, repeats, toxicity, urls
 
 #: Host and path prefixes whose URLs are allowed or blocked outright.
 URL_RULES = [
@@ -17,16 +17,16 @@ URL_RULES = [
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 ]
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -83,6 +83,24 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    docs = read(spark, folder, "documents")
+    return alignment.describe_alignment(alignment.written_alignment(docs, tokenizer_path(), tokenizer_path(PIECE_MODEL)))
+
+
+def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of lines that every document loses because many share them, and a digest of the rest."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    kept = linededup.apply_bitmaps(docs, linededup.keep_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", F.col("n_lost").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
 def conversation_transcripts(conversations: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their rendered transcripts."""
     return chat.transcript_digests(chat.render_conversations(chat.message_events(conversations)))
