@@ -29,9 +29,10 @@ from staffcast.llm.words import row_groups, text_buffers
 
 LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 ALIGNED = "doc_id long, " + ", ".join(f"{c} array<int>" for c in LISTS)
-DESCRIBED = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-#: Tokens whose ids are joined into text at a time.
-SLICE = 1 << 18
+LINKED = ["doc_id", "n_a", "n_b", "groups_sha256", "links"]
+REPORTED = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+#: Tokens whose ids are joined into text at a time, and documents whose links are counted together.
+SLICE, ROWS = 1 << 18, 256
 
 
 class BytePieces:
@@ -118,6 +119,10 @@ def _align(batches: Iterator[pa.RecordBatch], path_a: str, path_b: str) -> Itera
             )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """``doc_id, a_ids, b_ids, a_sizes, b_sizes`` for every row of ``docs(doc_id, text)``.
 
@@ -127,29 +132,7 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     texts, and texts that B's tokens do not spell byte for byte, have empty lists.  Repeated rows
     are all returned; other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(lambda batches: _align(batches, path_a, path_b), ALIGNED)
-
-
-def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in LISTS]
-
-
-def _linked(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
-    """The pair of ids that ends each group, B's id in the upper half."""
-    return (b[np.cumsum(b_sizes) - 1] << 32) | a[np.cumsum(a_sizes) - 1]
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs, n = np.unique(_linked(*_columns(batch)), return_counts=True)
-        yield pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-
-def link_counts(aligned: DataFrame) -> DataFrame:
-    """``a_id, b_id, n``: how many groups of the corpus end with both tokens."""
-    counts = aligned.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counts.select(F.expr("cast(pair & 4294967295 as int)").alias("a_id"), F.expr("cast(shiftright(pair, 32) as int)").alias("b_id"), "n")
+    return _texts(docs).mapInArrow(lambda batches: _align(batches, path_a, path_b), ALIGNED)
 
 
 @lru_cache(maxsize=1)
@@ -171,42 +154,58 @@ def groups_digest(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np
     codes = np.empty(len(a) + len(b), np.int64)
     codes[place_a], codes[place_b] = 4 * a + 1 + last[0], 4 * b + 1 + 2 * last[1]
     codes[-1] -= 3
-    names = _written_ids(1 << int(max(a.max(), b.max())).bit_length())
+    names = _written_ids(1 << max(16, int(max(a.max(), b.max())).bit_length()))
     digest = sha256()
     for start in range(0, len(codes), SLICE):
         digest.update("".join([names[c] for c in codes[start : start + SLICE].tolist()]).encode())
     return digest.hexdigest()
 
 
-def describe_alignment(aligned: DataFrame) -> DataFrame:
-    """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256`` of a written alignment.
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes, digest and links of aligned documents.  A link is the pair of ids that ends a group,
+    B's id in the upper half of 64 bits."""
+    for batch in batches:
+        sizes, digests, links = np.zeros((2, batch.num_rows), np.int64), [], []
+        for row in range(batch.num_rows):
+            a, b, a_sizes, b_sizes = (batch.column(c)[row].values.to_numpy().astype(np.int64) for c in LISTS)
+            sizes[:, row] = len(a), len(b)
+            digests.append(groups_digest(a, b, a_sizes, b_sizes))
+            links.append(((b[np.cumsum(b_sizes) - 1] << 32) | a[np.cumsum(a_sizes) - 1]).tobytes())
+        yield pa.record_batch([batch.column(0), *map(pa.array, sizes), pa.array(digests, pa.string()), pa.array(links, pa.binary())], LINKED)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(0, batch.num_rows, ROWS):
+            pairs, n = np.unique(np.frombuffer(b"".join(batch.column(0).slice(row, ROWS).to_pylist()), np.int64), return_counts=True)
+            yield pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+
+def alignment_report(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256`` of aligned documents.
 
-    A link joins the two tokens that end a group, and its count is that of its pair of ids in the
-    whole corpus.  ``n_best`` counts links whose count is the highest of their B id, ties included.
-    ``groups_sha256`` digests the groups as ``a1,a2|b1;a3|b2,b3``; it is empty without tokens.
+    Documents, paths and odd texts are those of :func:`align_tokens`.  A link joins the two tokens
+    that end a group, and its count is that of its pair of ids in the whole corpus.  ``n_best``
+    counts links whose count is the highest of their B id, ties included.  ``groups_sha256``
+    digests the groups written as ``a1,a2|b1;a3|b2,b3``; it is empty without tokens.
     """
-    counts = link_counts(aligned).toArrow()
-    pair = (counts["b_id"].to_numpy().astype(np.int64) << 32) | counts["a_id"].to_numpy()
-    order = np.argsort(pair)
-    pair, n = pair[order], counts["n"].to_numpy()[order]
-    first = np.flatnonzero(np.append(True, pair[1:] >> 32 != pair[:-1] >> 32)[: len(pair)])
+    schema = "doc_id long, n_a long, n_b long, groups_sha256 string, links binary"
+    linked = _texts(docs).mapInArrow(lambda batches: _links(_align(batches, path_a, path_b)), schema)
+    linked = Steps(docs.sparkSession, "alignment").write(linked, "links", compression="zstd")
+    counts = linked.select("links").mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    order = np.argsort(counts["pair"].to_numpy())
+    pair, n = counts["pair"].to_numpy()[order], counts["n"].to_numpy()[order]
+    first = np.flatnonzero(np.diff(pair >> 32, prepend=-1))
     top = np.repeat(np.maximum.reduceat(n, first), np.diff(np.append(first, len(n)))) if len(n) else n
-    table = aligned.sparkSession.sparkContext.broadcast((pair, n, n == top))
+    table = docs.sparkSession.sparkContext.broadcast((pair, n, n == top))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, n, best = table.value
         for batch in batches:
-            numbers, digests = np.zeros((6, batch.num_rows), np.int64), []
-            for row in range(batch.num_rows):
-                lists = _columns(batch.slice(row, 1))
-                found = np.searchsorted(pair, _linked(*lists))
-                numbers[:, row] = len(lists[0]), len(lists[1]), len(found), len(found), best[found].sum(), n[found].sum()
-                digests.append(groups_digest(*lists))
-            yield pa.record_batch([batch.column(0), *map(pa.array, numbers), pa.array(digests, pa.string())], DESCRIBED)
-
-    return aligned.mapInArrow(describe, ", ".join(f"{c} long" for c in DESCRIBED[:-1]) + ", groups_sha256 string")
-
+            numbers = np.zeros((4, batch.num_rows), np.int64)
+            for row, links in enumerate(batch.column(4)):
+                found = np.searchsorted(pair, np.frombuffer(links.as_py(), np.int64))
+                numbers[:, row] = len(found), len(found), best[found].sum(), n[found].sum()
+            yield pa.record_batch([*(batch.column(k) for k in range(3)), *map(pa.array, numbers), batch.column(3)], REPORTED)
 
-def written_alignment(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """:func:`align_tokens`, written once, as counting and describing links both read it."""
-    return Steps(docs.sparkSession, "alignment").write(align_tokens(docs, path_a, path_b), "aligned", compression="zstd")
+    return linked.mapInArrow(describe, ", ".join(f"{c} long" for c in REPORTED[:-1]) + ", groups_sha256 string")

@@ -85,8 +85,7 @@ def unrepeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
-    docs = read(spark, folder, "documents")
-    return alignment.describe_alignment(alignment.written_alignment(docs, tokenizer_path(), tokenizer_path(PIECE_MODEL)))
+    return alignment.alignment_report(read(spark, folder, "documents"), tokenizer_path(), tokenizer_path(PIECE_MODEL))
 
 
 def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:

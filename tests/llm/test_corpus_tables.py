@@ -139,15 +139,18 @@ def expected_alignment(texts):
 
 def test_alignment_equals_brute_force(spark, sf001):
     texts = ODD_TEXTS + [r.text for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("text").collect()]
-    aligned = alignment.written_alignment(frame(spark, [(i, t, "en") for i, t in enumerate(texts)]), queries.tokenizer_path(), queries.tokenizer_path(queries.PIECE_MODEL))
-    found = sorted(map(tuple, alignment.describe_alignment(aligned).collect()))
+    docs, paths = frame(spark, [(i, t, "en") for i, t in enumerate(texts)]), (queries.tokenizer_path(), queries.tokenizer_path(queries.PIECE_MODEL))
+    found = sorted(map(tuple, alignment.alignment_report(docs, *paths).collect()))
     assert [row[1:] for row in found] == expected_alignment(texts)
+    lists = sorted(map(tuple, alignment.align_tokens(docs, *paths).collect()))
+    assert [(len(a), len(b), len(x)) for _, a, b, x, y in lists] == [row[1:4] for row in found]
+    assert all((sum(x), sum(y)) == (len(a), len(b)) for _, a, b, x, y in lists)
 
 
 def test_alignment_without_tokens(spark):
     paths = queries.tokenizer_path(), queries.tokenizer_path(queries.PIECE_MODEL)
     for rows in ([], [(1, None, None), (1, None, None)]):
-        assert [tuple(r) for r in alignment.describe_alignment(alignment.written_alignment(frame(spark, rows), *paths)).collect()] == [(1, 0, 0, 0, 0, 0, 0, "")] * len(rows)
+        assert [tuple(r) for r in alignment.alignment_report(frame(spark, rows), *paths).collect()] == [(1, 0, 0, 0, 0, 0, 0, "")] * len(rows)
 
 
 def test_pointers_reach_the_last_token_of_their_group():
