@@ -3,7 +3,7 @@
 The tree of all word sequences is never built as a whole.  Its suffixes, each cut off after
 ``DEPTH`` words, are partitioned vertically by the words they start with: by their first word, or,
 where that word alone has more occurrences than a group may hold, by as many further words as it
-takes to reach one that has not.  So no group is larger than the budget, and no table of prefixes is
+takes to reach one that has not.  So every prefix fits into a group, groups fill up with many prefixes, and no table of prefixes is
 needed beyond the few words above it.  Every group's subtree is built independently by sorting its
 suffixes, and the count of a phrase is the total of the leaves below it.
 """
@@ -26,9 +26,9 @@ DEPTH, MIN_COUNT = 4, 30
 TOP = 2000
 #: A phrase goes when a longer one around it has at least this share (in percent) of its occurrences.
 COVERED = 80
-#: Most occurrences of a group's prefix.  It grows once a corpus has more than its square of words, so
-#: that at most this many words ever exceed it.
-BUDGET = 1 << 20
+#: Occurrences in a group of prefixes, and the most that one prefix has among them.  The latter grows
+#: with the largest corpora, so that no more than ``FREQUENT`` words ever exceed it.
+GROUP, PREFIX, FREQUENT = 1 << 20, 1 << 17, 1 << 20
 #: Parts in which the best phrases of a language are found before they meet.
 PARTS = 64
 _BREAK, _BLANK = ".,;:!?\n\x0b\x0c\r", " \t"
@@ -142,7 +142,7 @@ def _cut_suffixes(batches: Iterator[pa.RecordBatch], heavy: np.ndarray) -> Itera
                 ids.append(part)
                 number.append(pieces + shift)
                 following = int(number[-1][-1]) + 1
-            if sum(map(len, ids)) >= BUDGET:
+            if sum(map(len, ids)) >= GROUP:
                 ids, number = [np.concatenate(ids)], [np.concatenate(number)]
                 stop = len(ids[0]) - DEPTH + 1
                 yield _suffixes(ids[0], number[0], stop, heavy)
@@ -186,12 +186,11 @@ def _subtree_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def phrase_counts(docs: DataFrame, words: DataFrame) -> DataFrame:
     """``phrase, f``: every sequence of 2 to ``DEPTH`` word ids with at least ``MIN_COUNT`` occurrences."""
     total = words.agg(F.sum("n")).first()[0] or 0
-    budget = max(BUDGET, total // BUDGET)
-    heavy = np.sort(np.array([r[0] for r in words.where(F.col("n") > budget).select("id").collect()], np.int64).view(np.uint64))
+    heavy = np.sort(np.array([r[0] for r in words.where(F.col("n") > max(PREFIX, total // FREQUENT)).select("id").collect()], np.int64).view(np.uint64))
     schema = ", ".join(f"{w} long" for w in WORDS) + ", n long"
     suffixes = docs.mapInArrow(lambda batches: _cut_suffixes(batches, heavy), schema)
     group = F.xxhash64("w0", *(F.when(F.col("n") % 8 > k, F.col(w)) for k, w in enumerate(WORDS) if k))
-    suffixes = suffixes.repartition(int(total // budget) + 1, group).sortWithinPartitions(*WORDS)
+    suffixes = suffixes.repartition(total // GROUP + 1, group).sortWithinPartitions(*WORDS)
     counts = suffixes.mapInArrow(_subtree_counts, schema).groupBy(*WORDS).agg(F.sum("n").alias("f")).where(F.col("f") >= MIN_COUNT)
     return counts.select(F.filter(F.array(*WORDS), lambda w: w != 0).alias("phrase"), "f")
 
