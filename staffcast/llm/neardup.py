@@ -10,8 +10,10 @@ more.  Documents with equal sets form one class and only its first member is com
 3. signatures are compared a few values at a time, and a pair is dropped as soon as the posterior
    probability that it reaches the threshold falls below a chosen miss probability;
 4. the pairs left are verified on their full shingle sets;
-5. buckets whose members still lie in different components get a second pass over all pairs
-   that cross components, in blocks of bounded size.
+5. while buckets still mix components, they compare their members with another leader each, picked
+   at random: one row a member and round;
+6. what is left outside the largest component of a bucket is compared with all of the bucket, in
+   blocks of bounded size.
 
 No pair that shares a bucket stays undecided.  What can be missed is a pair that shares no band
 (about 5 in a million at exactly the threshold, fewer above) or that is pruned (at most the miss
@@ -21,12 +23,12 @@ probability for each step).
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.llm.components import connected_components
@@ -42,7 +44,10 @@ HASHES = BANDS * ROWS
 #: Signature values compared between two looks at the posterior.
 BATCH = 16
 MISS_PROBABILITY = 1e-6
-#: About how many members, and how many shingles, a block of the second pass holds at most.
+#: Rounds of further leaders at most.  They end once a leader is linked with less than this share of
+#: those it is compared with, as the last pass is the shorter way then.
+LEADER_ROUNDS, LINKED_SHARE = 5, 0.1
+#: About how many members, and how many shingles, a block of the last pass holds at most.
 BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 
 _random = np.random.default_rng(7)
@@ -154,18 +159,22 @@ def _pruned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _crossing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The members of each pair of blocks that form a promising pair across components."""
+    """The members of each pair of blocks that form a promising pair across components.
+
+    Rows marked ``apart`` are compared with all others.
+    """
     for group in sorted_groups(batches, ["band", "x", "y"]):
-        x, y = group["x"][0].as_py(), group["y"][0].as_py()
-        component, block = group["component"].to_numpy(), group["block"].to_numpy()
-        rows, columns = np.flatnonzero(block == x), np.flatnonzero(block == y)
-        left, right = np.nonzero(component[rows][:, None] != component[columns][None, :])
-        left, right = rows[left], columns[right]
-        if len(left):
-            matrix = _matrix(group["signature"])
+        component, apart = group["component"].to_numpy(), group["apart"].to_numpy()
+        rows, columns = np.flatnonzero(apart), np.flatnonzero(~apart)
+        matrix, found = _matrix(group["signature"]), np.zeros(len(component), bool)
+        for start in range(0, len(rows), 64):
+            part = rows[start : start + 64]
+            left, right = np.nonzero(component[part][:, None] != component[columns][None, :])
+            left, right = part[left], columns[right]
             keep = _promising(matrix, matrix, left, right)
-            members = np.unique(np.concatenate([left[keep], right[keep]]))
-            yield from group.select(["band", "x", "y", "doc_id", "component"]).take(pa.array(members)).combine_chunks().to_batches()
+            found[left[keep]] = found[right[keep]] = True
+        if found.any():
+            yield from group.select(["band", "x", "y", "apart", "doc_id", "component"]).filter(pa.array(found)).combine_chunks().to_batches()
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +191,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.concatenate([[0], np.cumsum(sizes)])
         own = np.zeros(len(number), np.int64)
         links = []
-        for i in range(len(ids)):
+        for i in np.flatnonzero(group["apart"].to_numpy()):
             mine = number[starts[i] : starts[i + 1]]
             own[mine] = 1
             common = np.add.reduceat(own[number], starts[:-1])
@@ -213,6 +222,35 @@ def _texts(docs: DataFrame, ids: DataFrame, steps: Steps, name: str) -> DataFram
     return steps.write(docs.join(small_side(ids), "doc_id", "left_semi"), f"{name}_texts")
 
 
+def _mixed(placed: DataFrame) -> DataFrame:
+    """The rows of buckets whose members lie in more than one component."""
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed.select("band"), "band", "left_semi")
+
+
+def _against_rest(placed: DataFrame) -> DataFrame:
+    """Rows for comparing members apart from their bucket's largest component with all of the bucket.
+
+    Members apart form blocks ``x``, all members blocks ``y``, and each pair of blocks is one group.
+    A member is copied once for each block of members apart, so few of them cost one row a member.
+    """
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    bands = sizes.groupBy("band").agg(F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+
+    def blocks(n: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK, size / BLOCK_SHINGLES)).cast("int")
+
+    bands = bands.select(
+        "band", F.col("main.component").alias("main"), blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("xs"), blocks(F.col("n"), F.col("size")).alias("ys")
+    )
+    rows = placed.join(bands, "band")
+    place = F.xxhash64("doc_id", "band")
+    x, y = F.pmod(place, F.col("xs")).cast("int"), F.pmod(place, F.col("ys")).cast("int")
+    everyone = rows.select("band", F.explode(F.sequence(F.lit(0), F.col("xs") - 1)).alias("x"), y.alias("y"), F.lit(False).alias("apart"), "doc_id", "component")
+    apart = rows.where("component <> main").select("band", x.alias("x"), F.explode(F.sequence(F.lit(0), F.col("ys") - 1)).alias("y"), F.lit(True).alias("apart"), "doc_id", "component")
+    return everyone.union(apart)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -241,35 +279,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = firsts.mapInArrow(_bands, "band long, doc_id long, n_shingles long")
     leaders = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
     buckets = steps.write(bands.join(leaders, "band"), "buckets")
-    first_pairs = buckets.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
-    first_pairs = steps.write(signed(first_pairs).mapInArrow(_pruned, "a long, b long"), "first_pairs")
-    texts = _texts(docs, first_pairs.select(F.col("a").alias("doc_id")).union(first_pairs.select("b")), steps, "first")
-    both = first_pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-    links = steps.write(both.mapInArrow(_verified, "a long, b long"), "first_links")
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are near copies."""
+        pairs = steps.write(signed(pairs).mapInArrow(_pruned, "a long, b long"), f"{name}_pairs")
+        texts = _texts(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")), steps, name)
+        both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        return steps.write(both.mapInArrow(_verified, "a long, b long"), f"{name}_links")
+
+    links = linked(buckets.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct(), "first")
     found = connected_components(links, steps, "first")
-
     placed = buckets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")
     )
-    placed = steps.write(placed, "placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    members = placed.drop("n_shingles").join(mixed.where("low < high").select("band", blocks.alias("blocks")), "band")
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id", "band"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.join(firsts, "doc_id").select(
-        "band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "doc_id", "component", "signature"
-    )
+    placed, stars = steps.write(_mixed(placed), "placed_0"), found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    more = []
+    for turn in range(LEADER_ROUNDS):
+        leader = F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", F.lit(turn))).alias("leader")
+        pairs = placed.join(placed.groupBy("band").agg(leader), "band").where("component <> leader.component")
+        pairs = steps.write(pairs.select(F.col("leader.doc_id").alias("a"), F.col("doc_id").alias("b"), "component", "leader.component").toDF("a", "b", "old", "new").distinct(), f"leaders_{turn}")
+        links = linked(pairs.select("a", "b"), f"round_{turn}")
+        more.append(links)
+        # A component moves to one it is linked to.  That keeps equal names connected, which is all
+        # that the next rounds need; the links themselves are joined up at the end.
+        moves = pairs.join(links, ["a", "b"]).groupBy(F.col("old").alias("component")).agg(F.min("new").alias("new"))
+        moves = steps.write(moves, f"moves_{turn}")
+        placed = placed.join(moves, "component", "left").select("band", "doc_id", "n_shingles", F.coalesce("new", "component").alias("component"))
+        placed = steps.write(_mixed(placed), f"placed_{turn + 1}")
+        if links.count() <= LINKED_SHARE * pairs.count():
+            break
+
+    members = _against_rest(placed).join(firsts.select("doc_id", "signature"), "doc_id").select("band", "x", "y", "apart", "doc_id", "component", "signature")
     blocks = ["band", "x", "y"]
     members = members.repartition(*blocks).sortWithinPartitions(*blocks)
-    members = steps.write(members.mapInArrow(_crossing, "band long, x int, y int, doc_id long, component long"), "members")
+    members = steps.write(members.mapInArrow(_crossing, "band long, x int, y int, apart boolean, doc_id long, component long"), "members")
     if not members.isEmpty():
-        members = members.join(_texts(docs, members.select("doc_id"), steps, "second"), "doc_id").select(*blocks, "doc_id", "component", "text")
+        members = members.join(_texts(docs, members.select("doc_id"), steps, "rest"), "doc_id").select(*blocks, "apart", "doc_id", "component", "text")
         members = members.repartition(*blocks).sortWithinPartitions(*blocks)
-        more = steps.write(members.mapInArrow(_linked, "a long, b long"), "second_links")
-        if not more.isEmpty():
-            stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            found = connected_components(stars.union(more), steps, "second")
+        more.append(steps.write(members.mapInArrow(_linked, "a long, b long"), "rest_links"))
+    if more:
+        found = connected_components(reduce(DataFrame.union, more, stars), steps, "all")
 
     classes = classes.join(found.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "n_shingles", "key_a", "key_b", F.coalesce("component", "first_id").alias("component_id")
