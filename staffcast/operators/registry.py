@@ -7,14 +7,19 @@ answers: a failed lookup is a miss and never borrows another id's answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.functions.columns import flag, ntz_micros
+from staffcast.sources.merged import MergedTable
+from staffcast.sources.tables import RESPONSE_SCHEMA
 
 # Smallest ten-digit registry number.
 MIN_VALID_NPI = 1_000_000_000
 
+# Parts of the current-answer table; refetched answers rewrite those they fall into.
+ANSWER_PARTS = 64
+
 # The parts of a stored answer the jobs read.
 ANSWER_SCHEMA = (
     "result_count int, results array<struct<number: bigint, "
@@ -46,10 +51,9 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def upsert_answers(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge refetched answers into a current-answer table."""
-    cols = ["npi", "fetched_at", "body"]
-    return latest_answers(current.select(*cols).unionByName(incoming.select(*cols)))
+def answer_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of current answers, to be merged with :func:`latest_answers`."""
+    return MergedTable(spark, path, RESPONSE_SCHEMA, F.pmod(F.xxhash64("npi"), F.lit(ANSWER_PARTS)))
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -59,7 +63,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
     from the first result and its first taxonomy, primary or not.
     """
     parsed = F.from_json("body", ANSWER_SCHEMA)
-    valid_json = F.get_json_object("body", "$").isNotNull()
+    # Inside brackets, text before or after the value makes the whole invalid.
+    valid_json = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1, F.lit(False))
     first = F.get(parsed["results"], 0)
     usable = valid_json & F.coalesce(F.size(parsed["results"]) > 0, F.lit(False))
     tax = F.get(first["taxonomies"], 0)

@@ -33,23 +33,29 @@ def measure_statistics(keyed: DataFrame, measures=MEASURES, flags=FLAGS, keys=KE
     results, so a hot department-month is pre-reduced in every task.
 
     Means, sums and spreads are rounded with :func:`stable_round`, so that a
-    rerun over other partitions gives the same features to the last bit.
+    rerun over other partitions gives the same features to the last bit.  All of
+    them pass through it as one array behind the aggregate: written out for each
+    statistic, the rounding would outgrow what Spark can compile.
     """
     aggs = [F.count(F.lit(1)).alias("post_pd_count")]
     for m in measures:
         x = F.col(m)
         aggs += [
-            stable_round(F.avg(x)).alias(f"{m}_mean"),
-            stable_round(F.coalesce(F.sum(x), F.lit(0.0))).alias(f"{m}_sum"),
+            F.avg(x).alias(f"{m}_mean"),
+            F.coalesce(F.sum(x), F.lit(0.0)).alias(f"{m}_sum"),
             F.min(x).alias(f"{m}_min"),
             F.max(x).alias(f"{m}_max"),
-            stable_round(F.stddev_samp(x)).alias(f"{m}_std"),
+            F.stddev_samp(x).alias(f"{m}_std"),
         ]
     for f in flags:
         x = F.col(f)
         aggs += [F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(f"{f}_sum"),
-                 stable_round(F.avg(x)).alias(f"{f}_mean")]
-    return keyed.groupBy(*keys).agg(*aggs)
+                 F.avg(x).alias(f"{f}_mean")]
+    stats = keyed.groupBy(*keys).agg(*aggs)
+    inexact = [f"{m}_{s}" for m in measures for s in ("mean", "sum", "std")] + [f"{f}_mean" for f in flags]
+    place = {name: i for i, name in enumerate(inexact)}
+    rounded = stats.withColumn("_rounded", F.transform(F.array(*inexact), lambda x: stable_round(x)))
+    return rounded.select(*[F.get("_rounded", F.lit(place[c])).alias(c) if c in place else F.col(c) for c in stats.columns])
 
 
 def compact_measures(keyed: DataFrame, columns, keys=KEYS) -> DataFrame:

@@ -15,7 +15,7 @@ from staffcast.operators import labels as L
 from staffcast.operators import profile as P
 from staffcast.operators import screening as S
 from staffcast.operators.activity import fill_defaults
-from staffcast.operators.registry import (enrich_activity, flatten_responses, latest_answers,
+from staffcast.operators.registry import (answer_table, enrich_activity, flatten_responses, latest_answers,
                                           registry_dimension, resolve_ids, split_lookup, valid_lookup_ids)
 from staffcast.operators.timeseries import WINDOWS, window_features
 from staffcast.operators.validation import reason_counts, validate_activity, validate_requests
@@ -153,11 +153,15 @@ def registry_response_flatten(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_responses(read_responses(spark, folder)).drop("_miss")
 
 
-def registry_answer_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current answer per registry number, written as the current-answer table."""
-    out = run_folder(spark, "registry_answer_upsert")
-    latest_answers(read_responses(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+def registry_answer_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the stored answers into the current-answer table and return that table.
+
+    ``target`` names the table; without it the run starts a new one.  Merging the same or older
+    answers again changes nothing.
+    """
+    table = answer_table(spark, target or run_folder(spark, "registry_answer_upsert"))
+    table.merge(read_responses(spark, folder), latest_answers)
+    return table.read()
 
 
 def registry_dimension_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,12 +203,15 @@ def fte_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return fte_deviation_panel(Inputs.read(spark, folder))
 
 
-def panel_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the 79-column panel as gzip CSV and return it read back with its schema."""
+def panel_csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the 79-column panel as gzip CSV and return it read back with its schema.
+
+    ``target`` names the folder to overwrite; without it the run gets one of its own.
+    """
     from staffcast.sources.tables import read_csv_gz
 
     panel = monthly_panel(Inputs.read(spark, folder))
-    out = run_folder(spark, "panel_csv_export")
+    out = target or run_folder(spark, "panel_csv_export")
     write_csv_gz(panel, out, mode="overwrite")
     return read_csv_gz(spark, out, panel.schema)
 

@@ -92,6 +92,10 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "registry_responses")
 
 
+# What an empty field is read as before it turns into null: a text that no name or note equals.
+NULL_MARK = "\uffff null \uffff"
+
+
 def write_csv_gz(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as gzip CSV with a header; nulls become empty fields.
 
@@ -115,14 +119,17 @@ def write_csv_gz(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv_gz(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read gzip CSV written by :func:`write_csv_gz` with a declared schema."""
+    """Read gzip CSV written by :func:`write_csv_gz` with a declared schema.
+
+    An empty field is null and a quoted one, ``""``, an empty string.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -53,7 +53,7 @@ def test_top_k_breaks_ties_by_name_and_puts_nulls_last(spark):
 
 def test_new_input_under_the_same_path_gives_a_new_answer(spark, sf001, tmp_path):
     for name in ("provider_activity", "hiring_requests", "registry_responses"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     folder = str(tmp_path)
     first = jobs.feature_table(spark, folder)
     assert jobs.feature_table(spark, folder).inputFiles() == first.inputFiles()
