@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,3 +125,51 @@ def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:
     return df.select(
         *[F.coalesce(F.col(c), F.lit(present[c])).alias(c) if c in present else F.col(c) for c in df.columns]
     )
+
+
+def restatements(activity: DataFrame) -> DataFrame:
+    """First reported against current staffing and workload of each department-month.
+
+    Rows of a key that were loaded together count together, exact copies once.  Each
+    key is reduced to its sums per load time and those to the earliest and the latest,
+    all by aggregates that are combined before the shuffle.  Null and NaN count as 0.
+    """
+    sums = [F.sum(F.coalesce(nan_to_null(c), F.lit(0.0))).alias(c) for c in ("provider_clinical_fte", "wrvus")]
+    placed = activity.where(F.col("icce_name").isNotNull() & F.col("post_pd").isNotNull()).dropDuplicates()
+    loads = placed.groupBy(*ACTIVITY_KEY, "loaded_at").agg(*sums)
+    values = F.struct("provider_clinical_fte", "wrvus")
+    keys = loads.groupBy(*ACTIVITY_KEY).agg(
+        F.count(F.lit(1)).alias("loads"), F.min_by(values, "loaded_at").alias("first"), F.max_by(values, "loaded_at").alias("current"), F.max("loaded_at").alias("loaded_at")
+    )
+    return keys.groupBy("icce_name", "post_pd").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(F.col("loads") > 1).alias("restated"),
+        F.sum("first.provider_clinical_fte").alias("first_fte"),
+        F.sum("current.provider_clinical_fte").alias("current_fte"),
+        F.sum("first.wrvus").alias("first_wrvus"),
+        F.sum("current.wrvus").alias("current_wrvus"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
+def provider_turnover(activity: DataFrame, months: DataFrame, first: int) -> DataFrame:
+    """``icce, post_pd, providers, joined, departed`` for the rows of ``months(icce, post_pd)``.
+
+    ``months`` is dense from ``first`` on.  A provider belongs to a department from the first to the
+    last month reported there.  Arrivals and departures are counted by month and summed up, so no
+    provider is spread over the months in between.
+    """
+    reported = activity.join(months.select(F.col("icce").alias("icce_name"), "post_pd"), ["icce_name", "post_pd"], "left_semi")
+    spans = reported.groupBy("icce_name", "provider_number").agg(F.min("post_pd").alias("start"), F.max("post_pd").alias("stop"))
+    moves = spans.select(F.col("icce_name").alias("icce"), F.inline(F.array(F.struct(F.col("start").alias("post_pd"), F.lit(1).alias("came"), F.lit(0).alias("left")),
+                                                                         F.struct(F.col("stop").alias("post_pd"), F.lit(0).alias("came"), F.lit(1).alias("left")))))
+    moves = moves.groupBy("icce", "post_pd").agg(F.sum("came").alias("came"), F.sum("left").alias("left"))
+    series = Window.partitionBy("icce").orderBy("post_pd")
+    counted = months.join(moves, ["icce", "post_pd"], "left").fillna(0, ["came", "left"]).withColumn("departed", F.coalesce(F.lag("left").over(series), F.lit(0)))
+    known = F.col("post_pd") > first
+    return counted.select(
+        "icce", "post_pd",
+        F.sum(F.col("came") - F.col("departed")).over(series.rowsBetween(Window.unboundedPreceding, 0)).alias("providers"),
+        F.when(known, F.col("came")).cast("long").alias("joined"),
+        F.when(known, F.col("departed")).cast("long").alias("departed"),
+    )

@@ -200,3 +200,19 @@ def approx_distinct_providers(activity: DataFrame, rsd: float = 0.01) -> DataFra
         .groupBy("icce_name", "post_pd")
         .agg(F.approx_count_distinct("provider_number", rsd).alias("providers"))
     )
+
+
+def review_outputs(rows: DataFrame) -> DataFrame:
+    """Summary and both histograms of ``rows(x, label)`` as ``view, label, bin, measure, value``.
+
+    The summary has bin 0, the bins of the histograms count from 1.
+    """
+    def numbers(df: DataFrame, view: str, measures: Sequence[str]) -> DataFrame:
+        items = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return df.select(F.lit(view).alias("view"), F.col("label").cast("int").alias("label"), "bin", F.inline(items))
+
+    summary = describe_by_class(rows).withColumn("bin", F.lit(0))
+    out = numbers(summary, "summary", ("count", "mean", "std", "min", "p25", "p50", "p75", "max"))
+    for view, histogram in (("shared_bins", shared_bin_histogram), ("own_bins", histogram_by_class)):
+        out = out.unionByName(numbers(histogram(rows), view, ("lower", "upper", "count")))
+    return out

@@ -206,13 +206,13 @@ def fte_deviation(spark: SparkSession, folder: str) -> DataFrame:
 def panel_csv_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the 79-column panel as gzip CSV and return it read back with its schema.
 
-    ``target`` names the folder to overwrite; without it the run gets one of its own.
+    ``target`` names a folder that does not exist yet; without it the run gets one of its own.
     """
     from staffcast.sources.tables import read_csv_gz
 
     panel = monthly_panel(Inputs.read(spark, folder))
     out = target or run_folder(spark, "panel_csv_export")
-    write_csv_gz(panel, out, mode="overwrite")
+    write_csv_gz(panel, out)
     return read_csv_gz(spark, out, panel.schema)
 
 
