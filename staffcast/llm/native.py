@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,26 @@ def lower_ascii(text: Column) -> Column:
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a written table for broadcasting if it is small enough."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], chunk: int = 128) -> Column:
+    """For each number of an array the combination of those before it, starting from 0.
+
+    Numbers are combined within chunks and chunks among each other, so a long array takes no time
+    that grows with the square of its length.
+    """
+
+    def fold(numbers: Column, n: Column) -> Column:
+        return F.aggregate(F.slice(numbers, F.lit(1), n), F.lit(0), combine)
+
+    def placed(chunks: Column) -> Column:
+        totals = F.transform(chunks, lambda c: fold(c, F.size(c)))
+        return bound(totals, lambda t: F.flatten(F.transform(chunks, lambda c, i: bound(fold(t, i), lambda first: F.transform(c, lambda _, k: combine(first, fold(c, k)))))))
+
+    cut = bound(values, lambda v: F.transform(F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(chunk)), lambda i: F.slice(v, i, F.lit(chunk))))
+    return bound(cut, placed)

@@ -9,9 +9,10 @@ reported as further spans.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffcast.llm.native import bound, running
 from staffcast.llm.storage import Steps
 
 #: A match starts where the run of its first characters starts, or where the last match ended:
@@ -19,7 +20,7 @@ from staffcast.llm.storage import Steps
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Characters without which a kind cannot occur; texts lacking them are not searched.
@@ -29,28 +30,30 @@ FOUND = "other"
 VALUE = r"[\"']?(?:\+[0-9][\x20().0-9-]+[0-9]|(?=\S*[0-9@])[A-Za-z0-9._+/@-]{6,}+)"
 #: A word, or a label such as ``name=``, with such a value behind it.
 MENTION = r"(?<!\S)(?:[^\s0-9=:]{1,30}[=:]|[^\s0-9]{2,30}[\x20\t]{1,3})" + VALUE
+#: Code points in a block of text.
+BLOCK = 256
 #: Digits a candidate needs to look like an identifier rather than a word, a year or a version.
 DIGITS = 5
-ROUNDS = 3
+ROUNDS = 5
 CONFIDENT = 0.9
-#: Distinct seeds that a pattern needs, and doubtful instances added to each by smoothing.
+#: Distinct seeds or confident instances that a pattern needs, and doubtful instances added to each by smoothing.
 SUPPORT, DOUBT = 5, 0.5
 
 
 def located(text: Column, pattern: str) -> Column:
     """All matches from left to right as ``start, end`` (code points) and ``match``."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(gaps, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
     empty = F.array().cast("array<struct<start: int, end: int, match: string>>")
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+    # A match starts behind all earlier matches and all gaps up to its own.
+    sizes = F.zip_with(gaps, found, lambda gap, match: gap + F.coalesce(F.length(match), F.lit(0)))
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.when(pair["match"].isNull(), done["spans"]).otherwise(F.array_append(done["spans"], span)).alias("spans"))
+    def spans(pair: Column) -> Column:
+        ends = F.zip_with(running(pair["sizes"], lambda a, b: a + b), pair["sizes"], lambda before, size: before + size)
+        ends = F.slice(ends, F.lit(1), F.size(pair["found"]))
+        return F.zip_with(ends, pair["found"], lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+    return F.when(text.rlike(pattern), bound(F.struct(sizes.alias("sizes"), found.alias("found")), spans)).otherwise(empty)
 
 
 def _digits(match: Column) -> Column:
@@ -91,35 +94,43 @@ def known_entities(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", *(_checked(k).alias(k) for k in PATTERNS), "mentions")
 
 
-def _contexts(docs: DataFrame, found: DataFrame, steps: Steps) -> DataFrame:
+def _contexts(found: DataFrame, steps: Steps) -> DataFrame:
     """``pattern, value, seed`` and place of every mention; a mention of a known entity is a seed."""
-    known = F.concat(*PATTERNS)
-    mention = F.explode(F.coalesce("mentions", F.array()))
-    rows = found.select("doc_id", known.alias("known"), mention.alias("m"))
+    mentions = found.select("doc_id", F.explode("mentions").alias("m"))
     value = F.regexp_extract("m.match", f"{VALUE}$", 0)
-    rows = rows.select("doc_id", "known", F.col("m.end").alias("end"), value.alias("value"), F.expr("m.match").alias("match"))
+    rows = mentions.select("doc_id", F.col("m.end").alias("end"), value.alias("value"), F.expr("m.match").alias("match"))
     rows = rows.withColumn("start", F.col("end") - F.length("value"))
-    rows = rows.withColumn("pattern", F.lower(F.btrim(F.expr("left(match, length(match) - length(value))"), F.lit(" \t"))))
-    rows = rows.withColumn("seed", F.exists("known", lambda k: (k["start"] < F.col("end")) & (k["end"] > F.col("start"))))
-    rows = rows.where(F.col("seed") | (F.length(_digits(F.col("value"))) >= DIGITS))
-    return steps.write(rows.select("doc_id", "start", "end", "pattern", "value", "seed"), "contexts")
+    rows = rows.withColumn("pattern", F.lower(F.btrim(F.expr("left(match, length(match) - length(value))"), F.lit(" \t")))).drop("match")
+    known = found.select("doc_id", F.explode(F.concat(*PATTERNS)).alias("k")).select("doc_id", F.col("k.start").alias("start"), F.col("k.end").alias("end"))
+    # Read in order, a mention overlaps a known entity if one before it ends later than it starts,
+    # or one behind it starts before it ends.
+    text, is_known = Window.partitionBy("doc_id").rangeBetween(Window.unboundedPreceding, Window.currentRow), F.col("pattern").isNull()
+    reached = F.max(F.when(is_known, F.col("end"))).over(text.orderBy("start"))
+    ahead = F.min(F.when(is_known, F.col("start"))).over(text.orderBy(F.desc("start")))
+    both = rows.unionByName(known, allowMissingColumns=True).withColumn("reached", reached).withColumn("ahead", ahead).where("pattern is not null")
+    both = both.withColumn("seed", F.coalesce(F.col("reached") > F.col("start"), F.lit(False)) | F.coalesce(F.col("ahead") < F.col("end"), F.lit(False)))
+    both = both.where(F.col("seed") | (F.length(_digits(F.col("value"))) >= DIGITS))
+    return steps.write(both.select("doc_id", "start", "end", "pattern", "value", "seed"), "contexts")
 
 
 def confident_patterns(contexts: DataFrame, steps: Steps, rounds: int = ROUNDS) -> DataFrame:
     """Patterns whose instances are identifiers, by scores passed between patterns and instances.
 
     An instance's confidence is 1 for seeds, else that of at least one of its patterns being right;
-    a pattern's is the smoothed mean over its distinct instances.
+    a pattern's is the smoothed mean over its distinct instances.  Instances of high confidence
+    support further patterns in the next round just as seeds do, so patterns are learnt from found
+    identifiers too.
     """
     edges = steps.write(contexts.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "edges")
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
     for turn in range(rounds):
-        patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + DOUBT)).alias("confidence"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-        patterns = steps.write(patterns, f"patterns_{turn}")
-        doubts = F.sum(F.log(1 - F.least("confidence", F.lit(0.999)) * (F.col("seeds") >= SUPPORT).cast("double")))
+        support = F.count_if(F.col("trust") >= CONFIDENT)
+        patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + DOUBT)).alias("confidence"), support.alias("support"))
+        patterns = steps.write(patterns.where(F.col("support") >= SUPPORT), f"patterns_{turn}")
+        doubts = F.sum(F.log(1 - F.least("confidence", F.lit(0.999))))
         values = edges.join(patterns, "pattern").groupBy("value").agg((1 - F.exp(doubts)).alias("belief"))
-        scored = edges.join(values, "value").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("belief")))
-    return patterns.where((F.col("confidence") >= CONFIDENT) & (F.col("seeds") >= SUPPORT)).select("pattern")
+        scored = edges.join(values, "value", "left").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("belief", F.lit(0.0))))
+    return patterns.where(F.col("confidence") >= CONFIDENT).select("pattern")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -132,7 +143,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     steps = Steps(docs.sparkSession, "personal_data")
     found = steps.write(known_entities(docs.select("doc_id", F.col("text").cast("string").alias("text"))), "known")
-    contexts = _contexts(docs, found, steps)
+    contexts = _contexts(found, steps)
     trusted = confident_patterns(contexts, steps)
     others = contexts.where("not seed").join(trusted, "pattern").groupBy("doc_id")
     others = others.agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("value").alias("match")))).alias(FOUND))
@@ -156,16 +167,19 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans of several kinds are replaced as one, named after the first.  Null texts stay
     null and all columns are kept.
     """
-    spans = find_personal_data(docs)
-    spans = spans.select("doc_id", F.sort_array(F.concat(*map(_tagged, (*PATTERNS, FOUND)))).alias("_spans")).where(F.size("_spans") > 0)
-
-    def cut(done: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        fresh = F.array_append(F.array_append(done["parts"], before), F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], fresh).otherwise(done["parts"]).alias("parts"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    text = F.aggregate(
-        "_spans", first, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    )
-    return docs.join(spans, "doc_id", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text)).select(docs.columns)
+    spans = find_personal_data(docs).select("doc_id", F.sort_array(F.concat(*map(_tagged, (*PATTERNS, FOUND)))).alias("spans")).where(F.size("spans") > 0)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    # The text is read in blocks, as a place in a long text is slow to reach from its start.
+    blocks = F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def part(start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        return F.substring(F.array_join(F.slice("blocks", first + 1, F.ceil(end / BLOCK).cast("int") - first), ""), start % BLOCK + 1, end - start)
+
+    rows = rows.withColumn("blocks", F.when(F.col("spans").isNotNull(), blocks))
+    reached = running(F.transform("spans", lambda span: span["end"]), lambda a, b: F.greatest(a, b))
+    rows = rows.withColumn("spans", F.zip_with("spans", reached, lambda span, before: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"), before.alias("before"))))
+    fresh = F.transform(F.filter("spans", lambda s: s["start"] >= s["before"]), lambda s: F.concat(part(s["before"], s["start"]), F.lit("["), s["kind"], F.lit("]")))
+    last = F.array_max(F.transform("spans", lambda s: s["end"]))
+    text = F.concat(F.array_join(fresh, ""), bound(last, lambda end: part(end, F.length("row.text"))))
+    return rows.select(*[F.coalesce(text, "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])

@@ -42,7 +42,7 @@ def test_known_entities_match_plain_patterns(spark):
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     }
     rng = random.Random(3)
-    parts = ["a", "b.", "@", "1", "12", "255", "256", ".", "-", " ", "+1", "é😀", "(", ")", "4111111111111111", "a@b.c", "1.2.3.4", "%"]
+    parts = ["a", "b.", "@", "1", "12", "255", "256", ".", "-", " ", "+1", "é😀", "(", ")", "4111111111111111", "4111 1111-1111 1111", "a@b.c", "1.2.3.4", "%"]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(400)] + [(900, None), (901, "a" * 50_000 + "1" * 50_000)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     got = {r["doc_id"]: r for r in found.collect()}
@@ -51,12 +51,36 @@ def test_known_entities_match_plain_patterns(spark):
         for kind, check in (("email", lambda m: True), ("ip", octets)):
             want = [(m.start(), m.end()) for m in re.finditer(patterns[kind], text) if check(m[0])]
             assert [(s["start"], s["end"]) for s in got[i][kind]] == want
-        want = [m[0] for m in re.finditer(patterns["phone"], text) if 8 <= len(re.sub(r"\D", "", m[0])) <= 15]
-        assert [s["match"] for s in got[i]["phone"]] == want
-        assert {s["match"] for s in got[i]["card"]} <= {m[0] for m in re.finditer(patterns["card"], text)}
+        cards = [(m.start(), m.end()) for m in re.finditer(patterns["card"], text) if 16 <= len(re.sub(r"\D", "", m[0])) <= 19 and luhn(m[0])]
+        assert [(s["start"], s["end"]) for s in got[i]["card"]] == cards
+        phones = [(m.start(), m.end()) for m in re.finditer(patterns["phone"], text) if 8 <= len(re.sub(r"\D", "", m[0])) <= 15]
+        assert [(s["start"], s["end"]) for s in got[i]["phone"]] == phones
+    assert any(got[i]["card"] for i in range(400)) and any(got[i]["phone"] for i in range(400))
     assert not any(got[900][kind] for kind in pii.PATTERNS)
 
 
+def luhn(match):
+    digits = [int(c) for c in re.sub(r"\D", "", match)][::-1]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
+def test_a_text_full_of_numbers(spark):
+    """Made-up addresses: places stay right, and the time does not grow with the square of their number."""
+    text = " ".join(f"10.0.{k % 256}.{k % 7}" for k in range(80_000))
+    found = pii.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).select("ip").first()[0]
+    assert [(s["start"], s["end"]) for s in found] == [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+    redacted = pii.redact(spark.createDataFrame([(1, text, 1, 2, 3)], "doc_id long, text string, spans int, row int, _spans int")).first()
+    assert redacted["text"] == " ".join(["[ip]"] * 80_000) and redacted["_spans"] == 3
+
+
+def test_found_identifiers_teach_patterns(spark):
+    """Made-up contacts: a number behind a label that only stands before numbers found earlier."""
+    rows = [(k, f"please dial +1 555 0101{k:04d} now") for k in range(80)]
+    rows += [(100 + k, f"please dial 55501{k:04d}9 now, ticket: 55501{k:04d}9") for k in range(20)] + [(500, "ticket: 7770001112")]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 500").first()
+    assert [s["match"] for s in found["other"]] == ["7770001112"]
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     """Made-up contacts: numbers behind the label of known phones are found, years are not."""
     rows = [(k, f"please dial +1 (555) 010-{k:04d} or write to user{k}@example.com in 2019 now") for k in range(20)]
