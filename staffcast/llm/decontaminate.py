@@ -87,7 +87,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = steps.write(items.withColumn("length", F.size("grams")), "items")
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())
     if not sizes:
-        return docs.select("doc_id").limit(0).selectExpr("doc_id", "null item_id", "0 start_word", "0 n_words", "0D similarity")
+        kind = benchmark.schema["item_id"].dataType.simpleString()
+        return docs.select("doc_id").limit(0).selectExpr("doc_id", f"cast(null as {kind}) item_id", "0 start_word", "0 n_words", "0D similarity")
 
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     lined = items.select("size", "length", F.posexplode("grams").alias("place", "gram"))
@@ -113,12 +114,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     numbers = F.sequence(F.lit(0), F.lit(BITS // BLOCK_BITS - 1))
     near = [0, *(1 << k for k in range(BLOCK_BITS))] if BLOCK_ERRORS else [0]
-    whole = whole.withColumn("block", F.explode(numbers)).withColumn("error", F.explode(F.array(*map(F.lit, near))))
     value = F.expr(f"cast(shiftrightunsigned(print, block * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1} as int)")
-    whole = steps.write(whole.withColumn("value", value.bitwiseXOR(F.col("error"))).select(
-        "row", "item_id", "size", "length", "block", "value", F.col("print").alias("item_print"), F.col("elements").alias("item_elements")), "index")
-    pairs = windows.withColumn("block", F.explode(numbers)).withColumn("value", value).join(small_side(whole), ["size", "length", "block", "value"])
-    pairs = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    whole = steps.write(whole, "items_whole")
+    index = whole.withColumn("block", F.explode(numbers)).withColumn("error", F.explode(F.array(*map(F.lit, near))))
+    index = index.select("row", "size", "length", "block", value.bitwiseXOR(F.col("error")).alias("value"), F.col("print").alias("item_print"))
+    window = ["doc_id", "size", "length", "start"]
+    pairs = windows.select(*window, "print", F.explode(numbers).alias("block")).withColumn("value", value)
+    pairs = pairs.join(small_side(steps.write(index, "index")), ["size", "length", "block", "value"])
+    # A pair can meet in several blocks.  Its gram sets are fetched once, and only within the radius.
+    pairs = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(*window, "row").distinct()
+    pairs = steps.write(pairs, "pairs").join(windows.select(*window, "elements"), window)
+    pairs = pairs.join(whole.select("row", "item_id", F.col("elements").alias("item_elements")), "row")
     common = F.size(F.array_intersect("elements", "item_elements"))
     similarity = common / (F.size("elements") + F.size("item_elements") - common)
     matches = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= THRESHOLD)

@@ -1,9 +1,10 @@
 """URL filtering by rules and by a tree of path templates.
 
 Rules decide the URLs they fit.  Those decisions are labelled examples for all others: each host's
-paths form a tree, segments that vary from URL to URL become wildcards, sibling branches whose
-labelled shares do not differ significantly are merged, and a template is rejected when its
-smoothed share of allowed examples is too low.
+paths form a tree, and segments that vary from URL to URL become wildcards.  From the root down,
+sibling branches whose labelled shares do not differ significantly are merged, and every branch's
+share of allowed examples is smoothed towards that of the branch above it.  So a template without
+examples is judged like what surrounds it, and one is rejected when its smoothed share is too low.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ from pyspark.sql import functions as F
 
 from staffcast.llm.storage import Steps
 
-#: Levels of the tree that are told apart; what lies deeper shares its ancestor's branch.
-LEVELS = 6
 #: A node's children are variable when at least this share of its URLs has a segment of its own.
 VARIABLE_SHARE = 0.3
 #: Siblings are merged while the difference of their shares stays under this many standard errors.
 MERGE_ERRORS = 2.0
-#: Smoothing: as many examples with this share of allowed ones are added to every template.
-PRIOR_WEIGHT, PRIOR_SHARE = 4.0, 0.5
+#: Smoothing: as many examples with the share of the branch above are added to every branch.
+PRIOR_WEIGHT = 4.0
 REJECT_BELOW = 0.25
 
 
@@ -48,60 +47,79 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def path_templates(urls: DataFrame, steps: Steps) -> DataFrame:
-    """Add ``template`` to ``urls(host, path, ...)``: the path with variable segments as ``*``."""
-    named = F.filter(F.split("path", "/"), lambda s: s != "")
-    segments = F.when(F.size(named) > LEVELS, F.concat(F.slice(named, 1, LEVELS), F.array(F.lit("**")))).otherwise(named)
-    urls = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    """Add ``template`` to ``urls(host, path, ...)``: the segments of the path, variable ones as ``*``.
+
+    A level is generalised in one pass over all hosts.  What follows a place that only one distinct
+    path reaches tells nothing, so it stays as it is and the passes end where paths stop branching.
+    """
+    urls = urls.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != "")).withColumn("template", F.array().cast("array<string>"))
+    level = 0
+    while True:
         segment = F.get("segments", F.lit(level))
-        children = urls.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).count()
-        variable = (
-            children.groupBy("host", "template")
-            .agg(F.count("*").alias("children"), F.sum("count").alias("n"))
-            .where(f"children > 1 and children >= {VARIABLE_SHARE} * n")
-            .select("host", "template", F.lit(True).alias("varies"))
-        )
-        urls = urls.join(variable, ["host", "template"], "left").withColumn(
-            "template", F.when(segment.isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), F.when(F.col("varies"), "*").otherwise(segment)))
-        ).drop("varies")
-        urls = steps.write(urls, f"level_{level}")
-        if urls.where(F.size("segments") > level + 1).isEmpty():
+        paths = urls.where(segment.isNotNull()).groupBy("host", "template", "segments").agg(F.count("*").alias("n"))
+        branches = paths.groupBy("host", "template", segment.alias("segment")).agg(F.sum("n").alias("n"), F.count("*").alias("paths"))
+        branches = branches.groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("n").alias("n"), F.sum("paths").alias("paths")).where("paths > 1")
+        branches = steps.write(branches.select("host", "template", (F.col("children") > 1) & (F.col("children") >= VARIABLE_SHARE * F.col("n"))).toDF("host", "template", "varies"), f"branches_{level}")
+        if branches.isEmpty():
             break
-    return urls.drop("segments")
+        # A path that goes on alone takes its own segments along.
+        following = F.when(F.col("varies"), F.lit("*")).otherwise(segment)
+        urls = urls.join(branches, ["host", "template"], "left").withColumn("template", F.when(segment.isNull(), F.col("template")).otherwise(F.array_append("template", F.coalesce(following, segment)))).drop("varies")
+        urls = steps.write(urls, f"level_{level}")
+        level += 1
+    rest = F.slice("segments", level + 1, F.greatest(F.size("segments") - level, F.lit(0)))
+    return urls.withColumn("template", F.concat("template", rest)).drop("segments")
 
 
-def template_verdicts(urls: DataFrame) -> DataFrame:
-    """``host, template, purity, verdict`` of ``urls(host, template, allowed)``; unlabelled rows have null.
+def template_verdicts(urls: DataFrame, steps: Steps) -> DataFrame:
+    """``host, template, purity, learnt`` of ``urls(host, template, allowed)``; unlabelled rows have null.
 
-    Siblings with labels are compared with their parent's pool; those within the merging distance
-    take the pool's counts, which steadies templates with few examples.  A template without
-    labelled examples of its own gets the prior share and is allowed.
+    Siblings that are mostly allowed are compared with each other, and so are those mostly blocked.
+    Those whose share lies within the merging distance of the common share are one branch with
+    common counts.  The share of a host is smoothed towards that of all examples.
     """
-    own = urls.groupBy("host", "template").agg(F.count("allowed").alias("n"), F.coalesce(F.sum(F.col("allowed").cast("long")), F.lit(0)).alias("good"))
-    own = own.withColumn("parent", F.regexp_replace("template", r"/[^/]*$", ""))
-    pool = own.groupBy("host", "parent").agg(F.sum("n").alias("pool_n"), F.sum("good").alias("pool_good"))
-    share, pooled = F.col("good") / F.col("n"), F.col("pool_good") / F.col("pool_n")
-    spread = F.sqrt(pooled * (1 - pooled) / F.col("n"))
-    alike = (F.col("n") > 0) & (F.abs(F.when(F.col("n") > 0, share) - F.when(F.col("pool_n") > 0, pooled)) <= MERGE_ERRORS * F.when(F.col("n") > 0, spread))
-    both = own.join(pool, ["host", "parent"]).withColumn("merged", F.coalesce(alike, F.lit(False)))
-    good, n = (F.when(F.col("merged"), F.col(f"pool_{c}")).otherwise(F.col(c)) for c in ("good", "n"))
-    purity = (good + PRIOR_WEIGHT * PRIOR_SHARE) / (n + PRIOR_WEIGHT)
-    return both.select("host", "template", purity.alias("purity"), F.when(purity < REJECT_BELOW, "block").otherwise("allow").alias("learnt"))
+    leaves = urls.groupBy("host", "template").agg(F.count("allowed").alias("n"), F.coalesce(F.sum(F.col("allowed").cast("long")), F.lit(0)).alias("good"))
+    depths = F.sequence(F.lit(0), F.size("template"))
+    nodes = steps.write(leaves, "leaves").select("host", "n", "good", F.explode(F.transform(depths, lambda d: F.slice("template", F.lit(1), d))).alias("node"))
+    nodes = nodes.groupBy("host", "node").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    siblings = ["host", "parent", "mostly"]
+    nodes = steps.write(nodes.withColumn("parent", F.slice("node", F.lit(1), F.greatest(F.size("node") - 1, F.lit(0)))), "nodes")
+    inner = nodes.where(F.size("node") > 0).withColumn("mostly", 2 * F.col("good") >= F.col("n"))
+    shared = inner.groupBy(*siblings).agg((F.sum("good") / F.nullif(F.sum("n"), F.lit(0))).alias("shared"))
+    spread = F.sqrt(F.col("shared") * (1 - F.col("shared")) / F.col("n"))
+    alike = (F.col("n") > 0) & (F.abs(F.try_divide("good", "n") - F.col("shared")) <= MERGE_ERRORS * F.when(F.col("n") > 0, spread))
+    inner = inner.join(shared, siblings).withColumn("merged", F.coalesce(alike, F.lit(False)))
+    pools = inner.where("merged").groupBy(*siblings).agg(F.sum("n").alias("pool_n"), F.sum("good").alias("pool_good"))
+    inner = inner.join(pools, siblings, "left").select(
+        "host", "node", *[F.when(F.col("merged"), F.col(f"pool_{c}")).otherwise(F.col(c)).alias(c) for c in ("n", "good")]
+    )
+    roots = nodes.where(F.size("node") == 0).select("host", "node", "n", "good")
+    counts = steps.write(inner.unionByName(roots), "counts")
+    base = roots.select(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("base"))
+
+    # Each leaf reads the counts of the branches on its way and smooths from the root down.
+    way = leaves.select("host", "template", F.explode(F.transform(depths, lambda d: F.slice("template", F.lit(1), d))).alias("node"))
+    way = way.join(counts, ["host", "node"]).groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct(F.size("node").alias("depth"), "n", "good"))).alias("way"))
+    way = way.join(F.broadcast(base))
+    purity = F.aggregate("way", F.col("base"), lambda above, branch: (branch["good"] + PRIOR_WEIGHT * above) / (branch["n"] + PRIOR_WEIGHT))
+    return way.select("host", "template", purity.alias("purity"), F.when(purity < REJECT_BELOW, "block").otherwise("allow").alias("learnt"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
     """``page_id, host, path, rule, verdict, template`` for every row of ``pages(page_id, url)``.
 
     ``verdict`` is that of the longest fitting rule, else of the URL's template.  A null URL, or one
-    without ``://``, has an empty host and path and is judged like any other host without labels.
+    without ``://``, has an empty host and path and is judged like any other host without examples:
+    by the share of all examples that are allowed.
     Repeated rows are judged alike and all returned; other columns are ignored.
     """
     steps = Steps(pages.sparkSession, "urls")
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("decided", matching_rule(F.col("host"), F.col("path"), rules))
-    urls = path_templates(urls.withColumn("allowed", F.col("decided.verdict") == "allow"), steps)
-    out = urls.join(template_verdicts(urls), ["host", "template"], "left")
+    urls = steps.write(path_templates(urls.withColumn("allowed", F.col("decided.verdict") == "allow"), steps), "templates")
+    out = urls.join(template_verdicts(urls, steps), ["host", "template"], "left")
     return out.select(
-        "page_id", "host", "path", F.col("decided.rule").alias("rule"), F.coalesce("decided.verdict", "learnt").alias("verdict"), "template", "purity"
+        "page_id", "host", "path", F.col("decided.rule").alias("rule"), F.coalesce("decided.verdict", "learnt").alias("verdict"),
+        F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "purity"
     )

@@ -165,6 +165,27 @@ def test_templates_learn_from_examples(spark):
     assert {got[k]["verdict"] for k in range(0, 60, 2)} == {"allow"}
 
 
+def test_templates_without_examples_follow_their_branch(spark):
+    rows = [(k, f"http://h.org/shop/{k % 4}x/{k}") for k in range(80)] + [(100 + k, f"http://h.org/shop/new/{k}") for k in range(9)] + [(200, "http://k.org/shop/new/1"), (201, "http://k.org/" + "a/" * 300)]
+    rules = [("block", "h.org", f"/shop/{k}x/") for k in range(3)] + [("allow", "good.org", "/")]
+    rows += [(300 + k, f"http://good.org/{k}") for k in range(100)]
+    got = {r["page_id"]: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert got[104]["template"] == "/shop/new/*" and got[104]["rule"] is None
+    assert got[15]["verdict"] == got[104]["verdict"] == "block" and got[15]["purity"] == got[104]["purity"]
+    assert got[200]["verdict"] == got[201]["verdict"] == "allow" and got[201]["template"] == "/*" * 3 + "/a" * 297
+
+
+def test_merged_branches_share_their_examples(spark, monkeypatch):
+    """A branch with one blocked example is rejected only together with a sibling that has many."""
+    rows = [(k, f"http://h.org/good/{k}") for k in range(100)] + [(100 + k, f"http://h.org/bad/{k}") for k in range(20)] + [(200 + k, f"http://h.org/new/{k}") for k in range(2, 9)]
+    rules = [("allow", "h.org", "/good/"), ("block", "h.org", "/bad/"), ("allow", "h.org", "/bad/0"), ("block", "h.org", "/new/2")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    verdict = lambda: urls.judge_urls(pages, rules).where("page_id = 205").first()["verdict"]
+    assert verdict() == "block"
+    monkeypatch.setattr(urls, "MERGE_ERRORS", -1.0)
+    assert verdict() == "allow"
+
+
 def test_packing(spark):
     path = queries.tokenizer_path()
     rng = random.Random(1)
