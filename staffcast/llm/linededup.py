@@ -67,7 +67,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     an empty text.  Columns called ``n_lines`` or ``n_lost`` are replaced.
     """
     others = [c for c in docs.columns if c not in ("n_lines", "n_lost")]
-    bitmaps = bitmaps.select(F.col("doc_id"), F.struct("n_lost", "keep").alias("line_bitmap"))
+    # Bitmaps grow with the documents, so they always meet by a shuffle, and texts need no sorting for it.
+    bitmaps = bitmaps.select(F.col("doc_id"), F.struct("n_lost", "keep").alias("line_bitmap")).hint("shuffle_hash")
     # The lines are bound to a lambda variable, so that the text is split once and not for each run.
     kept = F.get(F.transform(F.array(lines_of(F.col("text"))), lambda lines: F.flatten(F.transform("line_bitmap.keep", lambda run: F.slice(lines, run["first"] + 1, run["n"])))), 0)
     text = F.when(F.col("line_bitmap").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
