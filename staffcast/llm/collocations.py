@@ -26,9 +26,9 @@ DEPTH, MIN_COUNT = 4, 30
 TOP = 2000
 #: A phrase goes when a longer one around it has at least this share (in percent) of its occurrences.
 COVERED = 80
-#: Occurrences in a group of prefixes, and the most that one prefix has among them.  The latter grows
-#: with the largest corpora, so that no more than ``FREQUENT`` words ever exceed it.
-GROUP, PREFIX, FREQUENT = 1 << 20, 1 << 17, 1 << 20
+#: Occurrences in a group of prefixes, and the most that one prefix has.  The latter grows with the
+#: largest corpora, so that no more than ``FREQUENT`` words ever exceed it.
+GROUP, PREFIX, FREQUENT = 1 << 20, 1 << 20, 1 << 20
 #: Parts in which the best phrases of a language are found before they meet.
 PARTS = 64
 _BREAK, _BLANK = ".,;:!?\n\x0b\x0c\r", " \t"
