@@ -29,6 +29,12 @@ ROW_IDS = ("icce", "post_pd", "npi")
 DEFAULT_TRIALS = 100
 
 
+def labelled_activity(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Activity rows with the unshifted request label of their department-month."""
+    panel = request_label_panel(requests).select(*KEYS, F.col("target").alias("label"))
+    return cleaned.select(*KEYS, "npi", "provider_type", *MEASURES).join(panel, list(KEYS)).select(*MATRIX_COLUMNS)
+
+
 def training_matrix(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each cell's unshifted label on every activity row of that cell.
 
@@ -38,13 +44,11 @@ def training_matrix(requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     then stays splittable by adaptive skew handling.
     """
     panel = request_label_panel(requests).select(*KEYS, F.col("target").alias("label"))
-    rows = cleaned.select(*KEYS, "npi", "provider_type", *MEASURES)
-    matched = rows.join(panel, list(KEYS), "inner")
-    active = rows.select(*KEYS).distinct()
+    active = cleaned.select(*KEYS).distinct()
     empty = panel.join(active, list(KEYS), "left_anti")
     empty = empty.select(*KEYS, "label", *[F.lit(None).cast(t).alias(c) for c, t in
                                             [("npi", "bigint"), ("provider_type", "string")] + [(m, "double") for m in MEASURES]])
-    return matched.select(*MATRIX_COLUMNS).unionByName(empty.select(*MATRIX_COLUMNS))
+    return labelled_activity(requests, cleaned).unionByName(empty.select(*MATRIX_COLUMNS))
 
 
 @dataclass
