@@ -13,7 +13,7 @@ groups that still hold several suffixes need their next digit:
   the windows themselves.
 
 Groups of equal windows at the end are exactly the repeated ones.  Groups are aggregates joined
-back on their keys, never rows gathered in one task.
+back on their keys, and the members of a large one are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ DEPTH = 100
 DIGIT = 40
 #: Positions in one window where the first digit can start.
 CHOICES = DEPTH - DIGIT + 1
+#: Groups with more than one in ``HOT`` samples are dealt over ``SPREAD`` tasks.
+HOT, SPREAD = 500, 64
 _PLACE = np.uint64((1 << 21) - 1)
 _STEP = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << k, 1 << 64)) for k in range(6)]
 
@@ -131,17 +133,35 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.record_batch([pa.array(window.view(np.int64)), pa.array(owner), pa.array(at << 8)], ["window", "doc_id", "place"])
 
 
-def _shared(samples: DataFrame, digit: str) -> DataFrame:
+def _join_groups(samples: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Samples with what is known about their group, from a written table ``groups(*keys, n, ...)``.
+
+    A group that holds more than one in ``HOT`` samples, of which there are fewer than ``HOT``, is
+    dealt over ``SPREAD`` tasks.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    name = F.xxhash64(*keys)
+    hot = name.isin([r[0] for r in groups.where(F.col("n") * HOT > total).select(name).collect()])
+    share = F.when(hot, F.pmod(F.xxhash64("doc_id", "place"), F.lit(SPREAD))).otherwise(F.lit(0)).cast("int")
+    shares = F.when(hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return samples.withColumn("share", share).join(groups.drop("n").withColumn("share", F.explode(shares)), [*keys, "share"]).drop("share")
+
+
+def _shared(samples: DataFrame, digit: str, steps: Steps, name: str) -> DataFrame:
     """The samples whose digit occurs more than once."""
-    counts = samples.groupBy(digit).agg(F.count("*").alias("n"))
-    return samples.join(counts.where("n > 1").select(digit), digit, "left_semi")
+    counts = samples.groupBy(digit).agg(F.count("*").alias("n")).where("n > 1")
+    return _join_groups(samples, steps.write(counts, name), [digit])
+
+
+def _groups(samples: DataFrame, digits: list[str]) -> DataFrame:
+    """First place and size of each group of samples that agree on all digits."""
+    return samples.groupBy(*digits).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
 
 
-def _later(samples: DataFrame, digits: list[str]) -> DataFrame:
-    """Place of each sample that agrees with an earlier one on all digits."""
-    first = samples.groupBy(*digits).agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    first = first.where("n > 1").select(*digits, "first")
-    return samples.join(first, digits).where(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
+def _later(samples: DataFrame, groups: DataFrame, digits: list[str]) -> DataFrame:
+    """Place of each sample that is not the first of its group."""
+    rows = _join_groups(samples, groups.where("n > 1"), digits)
+    return rows.where(F.struct("doc_id", "place") > F.col("first")).select("doc_id", "place")
 
 
 def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
@@ -150,16 +170,16 @@ def repeated_spans(docs: DataFrame, steps: Steps) -> DataFrame:
     A place packs the first start (above the low 8 bits) and how many starts follow it.
     """
     samples = docs.mapInArrow(_samples, "digit long, rest long, doc_id long, place long")
-    samples = steps.write(_shared(samples, "digit"), "samples")
-    later = steps.write(_later(samples, ["digit", "rest"]), "repeats")
+    samples = steps.write(_shared(samples, "digit", steps, "digits"), "samples")
+    groups = steps.write(_groups(samples, ["digit", "rest"]), "groups")
+    later = steps.write(_later(samples, groups, ["digit", "rest"]), "repeats")
 
-    firsts = samples.groupBy("digit", "rest").agg(F.min(F.struct("doc_id", "place")).alias("first"))
-    firsts = steps.write(firsts.select("digit", "first.doc_id", "first.place"), "firsts")
-    edges = steps.write(_shared(firsts, "digit").groupBy("doc_id").agg(F.collect_list("place").alias("places")), "edges")
+    edges = _shared(groups.select("digit", "first.doc_id", "first.place"), "digit", steps, "edge_digits")
+    edges = steps.write(edges.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "edges")
     windows = docs.join(edges, "doc_id").select("doc_id", "text", "places")
     windows = steps.write(windows.mapInArrow(_windows, "window long, doc_id long, place long"), "windows")
-    windows = steps.write(_shared(windows, "window"), "shared_windows")
-    return later.union(_later(windows, ["window"])).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    shared = steps.write(_groups(windows, ["window"]).where("n > 1"), "shared_windows")
+    return later.union(_later(windows, shared, ["window"])).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,6 +99,17 @@ def test_repeated_passages(spark, rows):
         assert all(a["end"] < b["start"] for a, b in itertools.pairwise(row["spans"]))
 
 
+def test_passage_that_a_third_of_the_documents_share(spark):
+    """A large group is dealt over tasks; its first member alone keeps the passage."""
+    notice = " ".join(f"shared{k}" for k in range(30))
+    docs = [(k, f"{k * k:>60} {notice} {k * 7:<60}" if k % 3 == 2 else f"text {k}") for k in range(1800)]
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeats.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert len(got) == len(docs)
+    for k, text in docs:
+        assert (notice in got[k]) == (k == 2)
+        assert k % 3 == 2 or got[k] == text
+
+
 def test_long_text_in_pieces(spark, monkeypatch):
     """Pieces of a long text meet without losing a window."""
     unit = "".join(chr(97 + (k * k) % 23) for k in range(400))
