@@ -43,6 +43,14 @@ def test_current_rows_use_aggregate_not_sort_window(spark, sf001):
     assert "HashAggregate" in p and "Window [" not in p
 
 
+def test_current_rows_shuffle_whole_rows_once(spark, sf001):
+    p = plan(current_activity(read_activity(spark, sf001)))
+    nodes = [line.split("- ", 1)[-1].strip() for line in p.splitlines()]
+    # Below an exchange by key lie whole rows or, for the latest times, an aggregate of the key columns.
+    whole = [i for i, n in enumerate(nodes) if n.startswith("Exchange ") and not nodes[i + 1].startswith("HashAggregate")]
+    assert len(whole) == 1 and p.count(" Exchange ") == 2
+
+
 def test_odd_tables_run(spark, data_root):
     inputs = Inputs.read(spark, os.path.join(data_root, "odd"))
     panel = monthly_panel(inputs)
