@@ -81,6 +81,15 @@ def test_rollup_statistics(spark):
     assert close(out["g1"].m_std, 2.645751) and out["g2"].m_std is None and out["g3"].m_std is None
 
 
+def test_large_cells_get_the_same_rollup(spark):
+    rows = [("A", 201701 + i % 2, None if i % 5 == 0 else float((i * 7) % 11 - 5) / 4, i % 2) for i in range(40)] + [("B", 201701, -0.0, 1), ("B", 201701, 0.0, 1), ("C", 201701, None, 0)]
+    df = spark.createDataFrame(rows, "icce string, post_pd int, m double, f int")
+    in_place = department_month_rollup(df, ["m"], ["f"])
+    spread = department_month_rollup(df, ["m"], ["f"], large=1)
+    assert sorted(map(str, in_place.collect())) == sorted(map(str, spread.collect()))
+    assert in_place.count() == 4
+
+
 def test_gap_fill_and_windows(spark):
     vals = [None, 10.0, None, None, 40.0, None]
     months = [201710, 201711, 201712, 201801, 201802, 201803]
