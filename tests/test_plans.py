@@ -51,6 +51,12 @@ def test_current_rows_shuffle_whole_rows_once(spark, sf001):
     assert len(whole) == 1 and p.count(" Exchange ") == 2
 
 
+def test_features_leave_the_windows_sorted_by_feature(spark, sf001):
+    p = plan(features_long(monthly_panel(Inputs.read(spark, sf001))))
+    last = next(line for line in p.splitlines() if "Sort [" in line)
+    assert last.split("Sort [")[1].startswith("feature#")
+
+
 def test_odd_tables_run(spark, data_root):
     inputs = Inputs.read(spark, os.path.join(data_root, "odd"))
     panel = monthly_panel(inputs)
