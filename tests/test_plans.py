@@ -4,6 +4,7 @@ import os
 
 from staffcast.operators.activity import current_activity
 from staffcast.operators.labels import monthly_request_labels
+from staffcast.operators.profile import feature_profile
 from staffcast.plans.panel import Inputs, features_long, monthly_panel
 from staffcast.sources.tables import read_activity
 
@@ -57,6 +58,12 @@ def test_features_leave_the_windows_sorted_by_feature(spark, sf001):
     assert last.split("Sort [")[1].startswith("feature#")
 
 
+def test_moments_are_combined_per_feature(spark):
+    long = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "feature string, value double")
+    moments = [line for line in plan(feature_profile(long)).splitlines() if "skewness(" in line]
+    assert moments and all("value#" not in line.split("keys=[")[1].split("]")[0] for line in moments)
+
+
 def test_odd_tables_run(spark, data_root):
     inputs = Inputs.read(spark, os.path.join(data_root, "odd"))
     panel = monthly_panel(inputs)
