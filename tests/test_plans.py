@@ -5,7 +5,8 @@ import os
 from staffcast.operators.activity import current_activity
 from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import feature_profile
-from staffcast.plans.panel import Inputs, features_long, monthly_panel
+from staffcast.operators.rollup import department_month_rollup
+from staffcast.plans.panel import Inputs, features_long, monthly_panel, written_panel
 from staffcast.sources.tables import read_activity
 
 
@@ -58,6 +59,16 @@ def test_features_leave_the_windows_sorted_by_feature(spark, sf001):
     assert last.split("Sort [")[1].startswith("feature#")
 
 
+def test_only_panel_rows_are_shuffled_for_the_features(spark, sf001):
+    p = plan(features_long(written_panel(Inputs.read(spark, sf001))))
+    assert p.count(" Exchange ") == 1 and "feature#" not in p.split(" Exchange ")[1]
+
+
+def test_rollup_shuffles_its_rows_once(spark):
+    df = spark.createDataFrame([("A", 201701, 1.0, 1)], "icce string, post_pd int, m double, f int")
+    assert plan(department_month_rollup(df, ["m"], ["f"])).count("Exchange hashpartitioning") == 1
+
+
 def test_moments_are_combined_per_feature(spark):
     long = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "feature string, value double")
     moments = [line for line in plan(feature_profile(long)).splitlines() if "skewness(" in line]
