@@ -6,6 +6,7 @@ from staffcast.operators.activity import current_activity
 from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import feature_profile
 from staffcast.operators.rollup import department_month_rollup
+from staffcast.operators.treatment import out_of_fold_codes
 from staffcast.plans.panel import Inputs, features_long, monthly_panel, written_panel
 from staffcast.sources.tables import read_activity
 
@@ -69,6 +70,11 @@ def test_rollup_shuffles_its_rows_once(spark):
     assert plan(department_month_rollup(df, ["m"], ["f"])).count("Exchange hashpartitioning") == 1
 
 
+def test_rows_meet_their_fold_codes_without_a_shuffle(spark):
+    train = spark.createDataFrame([("A", 201701, "MD", 1), ("B", 201701, "RN", 0)], "icce string, post_pd int, provider_type string, label int")
+    assert "Exchange hashpartitioning" not in plan(out_of_fold_codes(train))
+
+
 def test_moments_are_combined_per_feature(spark):
     long = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "feature string, value double")
     moments = [line for line in plan(feature_profile(long)).splitlines() if "skewness(" in line]
