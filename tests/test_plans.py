@@ -54,6 +54,12 @@ def test_current_rows_shuffle_whole_rows_once(spark, sf001):
     assert len(whole) == 1 and p.count(" Exchange ") == 2
 
 
+def test_rows_loaded_once_are_not_shuffled(spark, sf001):
+    p = plan(current_activity(read_activity(spark, sf001)))
+    # The rows of keys loaded once are the first part of the union.
+    assert "provider_activity" in p.split("Union")[1].split(" Exchange ")[0]
+
+
 def test_features_leave_the_windows_sorted_by_feature(spark, sf001):
     p = plan(features_long(monthly_panel(Inputs.read(spark, sf001))))
     last = next(line for line in p.splitlines() if "Sort [" in line)
