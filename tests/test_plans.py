@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from staffcast.operators.activity import current_activity
 from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import feature_profile
@@ -71,6 +73,15 @@ def test_only_panel_rows_are_shuffled_for_the_features(spark, sf001):
     assert p.count(" Exchange ") == 1 and "feature#" not in p.split(" Exchange ")[1]
 
 
+def test_chosen_features_equal_those_of_the_whole_table(spark, sf001):
+    panel = written_panel(Inputs.read(spark, sf001))
+    names = ["wrvus_sum", "completed_appts_mean_mav_3_trend", "unknown"]
+    whole, chosen = features_long(panel).where(F.col("feature").isin(names)), features_long(panel, names)
+    assert sorted(map(repr, chosen.collect())) == sorted(map(repr, whole.collect()))
+    assert {r.feature for r in chosen.select("feature").distinct().collect()} == set(names[:2])
+    assert features_long(panel, ["unknown"]).isEmpty()
+
+
 def test_rollup_shuffles_its_rows_once(spark):
     df = spark.createDataFrame([("A", 201701, 1.0, 1)], "icce string, post_pd int, m double, f int")
     assert plan(department_month_rollup(df, ["m"], ["f"])).count("Exchange hashpartitioning") == 1
