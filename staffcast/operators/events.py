@@ -39,9 +39,16 @@ def request_rate_after_threshold(values: DataFrame, leads: DataFrame) -> DataFra
     lead_3)`` holds the labels of the next months.  A threshold is a quantile of a department's own values.
     A crossing is a month that reaches it after one that did not.  ``base_n`` are the same shares
     over all months with a value, and only months whose next three labels are known count.
+
+    A department's labels meet its values as one row, so values that lie together by department
+    are not shuffled.
     """
     series = Window.partitionBy("icce", "feature")
-    joined = values.join(leads, ["icce", "post_pd"], "left")
+    names = ["lead_1", "lead_2", "lead_3"]
+    months = leads.where(F.col("post_pd").isNotNull()).groupBy("icce").agg(
+        F.map_from_entries(F.collect_list(F.struct("post_pd", F.struct(*names)))).alias("_leads"))
+    known = F.try_element_at("_leads", F.col("post_pd"))
+    joined = values.join(months, "icce", "left").select(*values.columns, *[known[n].alias(n) for n in names])
     quantiles = F.percentile("value", F.array(*map(F.lit, LEVELS.values()))).over(series)
     previous = F.lag("value").over(series.orderBy("post_pd"))
     rows = joined.select("feature", "value", "lead_1", "lead_2", "lead_3", previous.alias("previous"), quantiles.alias("thresholds"))
