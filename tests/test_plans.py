@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from staffcast.operators.activity import current_activity
+from staffcast.operators.events import request_rate_after_threshold
 from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import feature_profile
 from staffcast.operators.rollup import department_month_rollup
@@ -92,6 +93,15 @@ def test_rows_meet_their_fold_codes_without_a_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan(out_of_fold_codes(train))
 
 
+def test_values_meet_future_labels_where_they_lie(spark):
+    values = spark.createDataFrame([("A", 201701, "x", 1.0)], "icce string, post_pd int, feature string, value double")
+    leads = spark.createDataFrame([("A", 201701, 0, 0, 1)], "icce string, post_pd int, lead_1 int, lead_2 int, lead_3 int")
+    p = plan(request_rate_after_threshold(values.repartition(4, "icce").hint("merge"), leads))
+    by = [line.split("hashpartitioning(")[1] for line in p.splitlines() if "Exchange hashpartitioning(" in line]
+    assert "SortMergeJoin" in p and not any("post_pd#" in keys for keys in by)
+    assert sum(keys.startswith("icce#") for keys in by) == 2
+
+
 def test_moments_are_combined_per_feature(spark):
     long = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "feature string, value double")
     moments = [line for line in plan(feature_profile(long)).splitlines() if "skewness(" in line]
