@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from staffcast.operators.activity import current_activity
+from staffcast.operators.activity import current_activity, restatements
 from staffcast.operators.events import request_rate_after_threshold
 from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import feature_profile
@@ -112,3 +112,13 @@ def test_odd_tables_run(spark, data_root):
     inputs = Inputs.read(spark, os.path.join(data_root, "odd"))
     panel = monthly_panel(inputs)
     assert panel.select("icce", "post_pd").distinct().count() == panel.count()
+
+
+
+
+
+def test_restatements_compare_only_repeated_keys(spark, sf001):
+    p = plan(restatements(read_activity(spark, sf001)))
+    # Whole rows are compared right above the filter that keeps repeated keys.
+    compared = [line for line in p.splitlines() if "HashAggregate(keys=[" in line and "cost_center" in line]
+    assert compared and "getbit" in p.split(compared[-1])[1].split("Scan parquet")[0]
