@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from staffcast.operators.activity import current_activity, restatements
 from staffcast.operators.events import request_rate_after_threshold
 from staffcast.operators.labels import monthly_request_labels
-from staffcast.operators.profile import feature_profile
+from staffcast.operators.profile import approx_distinct_providers, feature_profile
 from staffcast.operators.rollup import department_month_rollup
 from staffcast.operators.treatment import out_of_fold_codes
 from staffcast.plans.panel import Inputs, features_long, monthly_panel, written_panel
@@ -116,6 +116,10 @@ def test_odd_tables_run(spark, data_root):
 
 
 
+def test_provider_sketches_have_no_fixed_width(spark, sf001):
+    p = plan(approx_distinct_providers(read_activity(spark, sf001)))
+    assert "ObjectHashAggregate" in p and " HashAggregate" not in p
+
 
 def test_restatements_compare_only_repeated_keys(spark, sf001):
     p = plan(restatements(read_activity(spark, sf001)))
