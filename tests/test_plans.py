@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from staffcast.operators.activity import current_activity, restatements
 from staffcast.operators.events import request_rate_after_threshold
 from staffcast.operators.labels import monthly_request_labels
-from staffcast.operators.profile import approx_distinct_providers, feature_profile
+from staffcast.operators.profile import approx_distinct_providers, feature_extremes, feature_profile
 from staffcast.operators.rollup import department_month_rollup
 from staffcast.operators.treatment import out_of_fold_codes
 from staffcast.plans.panel import Inputs, features_long, monthly_panel, written_panel
@@ -114,6 +114,13 @@ def test_odd_tables_run(spark, data_root):
     assert panel.select("icce", "post_pd").distinct().count() == panel.count()
 
 
+def test_extremes_do_not_sort_feature_rows(spark):
+    cells = spark.createDataFrame([(0, "A", 201701), (1, "A", 201702), (2, "B", 201701), (3, "B", 201702)], "cell long, icce string, post_pd int")
+    long = cells.select("cell", F.lit("f").alias("feature"), (F.col("cell") % 2).cast("double").alias("value"))
+    found = feature_extremes(long, cells)
+    assert "SortAggregate" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [("f", 1.0, "A", 201702, 0.0, "A", 201701)]
+
 
 
 def test_provider_sketches_have_no_fixed_width(spark, sf001):
