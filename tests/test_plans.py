@@ -10,6 +10,7 @@ from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import approx_distinct_providers, feature_extremes, feature_profile
 from staffcast.operators.rollup import department_month_rollup
 from staffcast.operators.treatment import out_of_fold_codes
+from staffcast.plans.jobs import approx_feature_quantiles
 from staffcast.plans.panel import Inputs, features_long, monthly_panel, written_panel
 from staffcast.sources.tables import read_activity
 
@@ -122,6 +123,10 @@ def test_extremes_do_not_sort_feature_rows(spark):
     assert [tuple(r) for r in found.collect()] == [("f", 1.0, "A", 201702, 0.0, "A", 201701)]
 
 
+def test_approximate_quantiles_bring_a_feature_together(spark, sf001):
+    p = plan(approx_feature_quantiles(spark, sf001))
+    assert "hashpartitioning(feature" in p.split("Window [")[-1] and "hashpartitioning(icce" not in p
+
 
 def test_provider_sketches_have_no_fixed_width(spark, sf001):
     p = plan(approx_distinct_providers(read_activity(spark, sf001)))
