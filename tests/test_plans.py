@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from staffcast.operators.activity import current_activity, restatements
+from staffcast.operators.classifier import spread
 from staffcast.operators.events import request_rate_after_threshold
 from staffcast.operators.labels import monthly_request_labels
 from staffcast.operators.profile import approx_distinct_providers, feature_extremes, feature_profile
@@ -138,3 +139,9 @@ def test_restatements_compare_only_repeated_keys(spark, sf001):
     # Whole rows are compared right above the filter that keeps repeated keys.
     compared = [line for line in p.splitlines() if "HashAggregate(keys=[" in line and "cost_center" in line]
     assert compared and "getbit" in p.split(compared[-1])[1].split("Scan parquet")[0]
+
+
+def test_fits_hold_few_rows_in_a_task(spark):
+    rows = spread(spark.range(1_000, numPartitions=1), 50)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) <= 60
