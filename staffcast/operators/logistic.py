@@ -24,12 +24,14 @@ def _chunk_sums(weights: np.ndarray):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            model, y = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            x = batch.column(1).flatten().to_numpy().reshape(-1, width)
-            p = 1 / (1 + np.exp(-np.einsum("ij,ij->i", x, weights[model])))
-            for m in np.unique(model):
-                mine = model == m
-                xs, ps = x[mine], p[mine]
+            first, last, y = (batch.column(i).to_numpy() for i in (0, 1, 3))
+            x = batch.column(2).flatten().to_numpy().reshape(-1, width)
+            for m in range(first.min(), last.max() + 1):
+                mine = (first <= m) & (m <= last)
+                if not mine.any():
+                    continue
+                xs = x[mine]
+                ps = 1 / (1 + np.exp(-(xs @ weights[m])))
                 values = np.concatenate([xs.T @ (y[mine] - ps), ((xs * (ps * (1 - ps))[:, None]).T @ xs).ravel()])
                 yield pa.record_batch([pa.array(np.full(len(values), m, np.int32)), pa.array(np.arange(len(values), dtype=np.int32)), pa.array(values)], ["model", "place", "value"])
 
@@ -37,13 +39,15 @@ def _chunk_sums(weights: np.ndarray):
 
 
 def fit_logistic(rows: DataFrame, models: int, width: int, penalty: float = 1.0) -> np.ndarray:
-    """Weights ``(models, width)`` of the models numbered in ``rows(model, x, y)``.
+    """Weights ``(models, width)`` of models that learn from ``rows(first, last, x, y)``.
 
+    Each row is an example for the models numbered ``first`` to ``last``, so it is kept and read once for
+    all of them.
     ``x`` is an array of ``width`` inputs, the first of them 1, and ``y`` is 0 or 1.  The summed log
     loss plus ``penalty / 2`` times the squared weights is least; the first weight is free.  A model
     without rows keeps zero weights.  ``rows`` is read once a step, so pass a written table.
     """
-    rows = rows.select(F.col("model").cast("int"), "x", F.col("y").cast("double"))
+    rows = rows.select(F.col("first").cast("int"), F.col("last").cast("int"), "x", F.col("y").cast("double"))
     weights, ridge = np.zeros((models, width)), penalty * np.eye(width)
     ridge[0, 0] = 1e-9
     for _ in range(MAX_STEPS):

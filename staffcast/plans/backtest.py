@@ -61,17 +61,17 @@ def walk_forward_scores(inputs: Inputs) -> DataFrame:
     table = written(table, "forecast_inputs")
 
     width = len(table.select("x").first()[0])
-    number = (month_index("origin") - month_index(F.lit(FIRST_ORIGIN))) * len(HORIZONS) + F.col("horizon") - 1
-    origins = month_sequence(FIRST_ORIGIN, LAST_ORIGIN)
+    origins = table.sparkSession.range(1).select(F.size(month_sequence(FIRST_ORIGIN, LAST_ORIGIN))).first()[0]
+    start, models = month_index(F.lit(FIRST_ORIGIN)), (F.col("horizon") - 1) * origins
     # An example counts from the month on in which its outcome, and its department, is known.
-    learnt = table.withColumn("origin", F.explode(origins)).where((month_index("post_pd") + F.col("horizon") <= month_index("origin")) & (F.col("known") <= F.col("origin")))
-    models = (table.sparkSession.range(1).select(F.size(origins)).first()[0]) * len(HORIZONS)
-    weights = fit_logistic(written(learnt.select(number.alias("model"), "x", "y"), "forecast_examples"), models, width)
+    since = F.greatest(month_index("post_pd") + F.col("horizon") - start, month_index("known") - start, F.lit(0))
+    learnt = table.where(since < origins).select((models + since).alias("first"), (models + origins - 1).alias("last"), "x", "y")
+    weights = fit_logistic(written(learnt, "forecast_examples"), origins * len(HORIZONS), width)
 
     fitted = table.sparkSession.createDataFrame([(m, w.tolist()) for m, w in enumerate(weights)], "model int, w array<double>")
     asked = table.where(F.col("post_pd").between(FIRST_ORIGIN, LAST_ORIGIN)).withColumnRenamed("post_pd", "origin")
     logit = F.aggregate(F.zip_with("x", "w", lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
-    scored = asked.withColumn("model", number).join(fitted, "model").withColumn("probability", 1 / (1 + F.exp(-logit)))
+    scored = asked.withColumn("model", models + month_index("origin") - start).join(fitted, "model").withColumn("probability", 1 / (1 + F.exp(-logit)))
     return scored.select(*GROUP, "icce", "probability", "request_rate", F.col("y").alias("target"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffcast.operators.events import request_rate_after_threshold
+from staffcast.operators.logistic import fit_logistic
 from staffcast.operators.names import department_name_map, with_canonical_names
 from staffcast.operators.screening import strongest_signals
 from staffcast.plans import backtest, reports
@@ -80,3 +81,11 @@ def test_forecasts_do_not_look_ahead(spark, sf01):
     known = before.keys() & after.keys()
     assert len(known) > 100
     assert all(abs(before[k] - after[k]) < 1e-9 for k in known)
+
+
+def test_models_share_their_examples(spark):
+    rows = [(0, 1, [1.0, x], y) for x, y in ((0.0, 0), (1.0, 1), (2.0, 0), (3.0, 1))] + [(1, 1, [1.0, 4.0], 1)]
+    shared = fit_logistic(spark.createDataFrame(rows, "first int, last int, x array<double>, y int"), 2, 2)
+    for model, mine in ((0, rows[:4]), (1, rows)):
+        alone = fit_logistic(spark.createDataFrame([(0, 0, x, y) for *_, x, y in mine], "first int, last int, x array<double>, y int"), 1, 2)
+        assert abs(shared[model] - alone[0]).max() < 1e-9
